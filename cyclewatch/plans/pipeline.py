@@ -33,7 +33,12 @@ class Pipeline:
     def __init__(self, fetches: DataFrame, bars: DataFrame, *, catalog: DataFrame | None = None,
                  rules: DataFrame | None = None, labels: DataFrame | None = None,
                  tenors: DataFrame | None = None, expectations: DataFrame | None = None,
-                 params: RegimeParams = RegimeParams(), keys: Sequence[str] = P.DEFAULT_KEYS):
+                 params: RegimeParams = RegimeParams(), keys: Sequence[str] = P.DEFAULT_KEYS,
+                 staged: dict[str, DataFrame] | None = None):
+        """``staged`` may supply already written staging tables by name
+        (``observations``, ``prices``, ``metadata``, ``rejected``), so marts
+        are built from them instead of re-parsing the raw fetches."""
+        self.staged = dict(staged or {})
         self.fetches = fetches
         self.bars = bars
         self.catalog = catalog
@@ -54,6 +59,8 @@ class Pipeline:
     # ---- staging -------------------------------------------------------------
     @cached_property
     def rejected(self) -> DataFrame:
+        if "rejected" in self.staged:
+            return self.staged["rejected"]
         return fetch_ops.reject_bad_responses(self.fetches, self.keys)
 
     @cached_property
@@ -62,14 +69,20 @@ class Pipeline:
 
     @cached_property
     def staged_observations(self) -> DataFrame:
+        if "observations" in self.staged:
+            return self.staged["observations"]
         return fetch_ops.stage_observations(self.fetches, self.keys)
 
     @cached_property
     def staged_metadata(self) -> DataFrame:
+        if "metadata" in self.staged:
+            return self.staged["metadata"]
         return fetch_ops.stage_series_metadata(self.fetches, self.keys)
 
     @cached_property
     def staged_prices(self) -> DataFrame:
+        if "prices" in self.staged:
+            return self.staged["prices"]
         return price_ops.stage_prices(self.bars, self.keys)
 
     # ---- panel ---------------------------------------------------------------
@@ -80,6 +93,8 @@ class Pipeline:
         The series filter reaches the Parquet scan; the single exchange of
         revision rows serves the revision dedup and both monthly aggregates.
         """
+        if "observations" in self.staged:
+            return self.staged["observations"].where(F.col("series_id").isin(panel_ops.panel_series_ids()))
         wanted = self.fetches.where(F.col("series_id").isin(panel_ops.panel_series_ids()))
         rev = fetch_ops.revision_log(wanted, self.keys, with_position=True)
         rev = rev.withColumn("month", F.trunc("observation_date", "month")).repartition(*self.keys, "month")
@@ -87,6 +102,8 @@ class Pipeline:
 
     @cached_property
     def panel_prices(self) -> DataFrame:
+        if "prices" in self.staged:
+            return self.staged["prices"].where(F.col("series_id") == P.EQUITY_SERIES)
         wanted = self.bars.where(F.col("series_id") == P.EQUITY_SERIES)
         return price_ops.stage_prices(wanted, self.keys, by_month=True)
 
@@ -130,7 +147,8 @@ class Pipeline:
 
     @cached_property
     def dim_series(self) -> DataFrame:
-        entities = self.fetches.select(*self.keys).distinct()
+        source = self.fetches if self.fetches is not None else self.staged_observations
+        entities = source.select(*self.keys).distinct()
         return catalog_ops.dim_series(self.series_config, self.staged_metadata, entities, self.keys)
 
     @cached_property
@@ -170,6 +188,26 @@ class Pipeline:
             "fct_yield_curve": self.yield_curve,
         }
 
+    def with_materialized_staging(self) -> Pipeline:
+        """A pipeline whose staged tables are checkpointed once to the shared checkpoint folder.
+
+        Jobs that build several marts then parse the raw bodies a single time
+        instead of once per mart, and the marts' lineage starts at the
+        checkpoint.
+        """
+        from cyclewatch.session import checkpoint_root
+
+        checkpoint_root(self.staged_observations.sparkSession)
+        staged = {
+            "observations": self.staged_observations.checkpoint(eager=True),
+            "prices": self.staged_prices.checkpoint(eager=True),
+            "metadata": self.staged_metadata.checkpoint(eager=True),
+            "rejected": self.rejected.checkpoint(eager=True),
+        }
+        return Pipeline(self.fetches, self.bars, catalog=self.catalog, rules=self.rules, labels=self.labels,
+                        tenors=self.tenors, expectations=self.expectations, params=self.params, keys=self.keys,
+                        staged=staged)
+
     def _need(self, name: str) -> DataFrame:
         df = getattr(self, name)
         if df is None:

@@ -296,3 +296,71 @@ def check_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def check_cap_floor(spark: SparkSession, root: str) -> DataFrame:
     return check_ops.check_cap_floor(_pipe(spark, root).monitor_caps, KEYS)
+
+
+# ---- publication, replay and streams ---------------------------------------------------
+
+def export_marts(spark: SparkSession, root: str, out: str | None = None, names=None) -> DataFrame:
+    """Writes the requested marts as CSV folders and reports rows written per mart."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.sources.export import export_marts as write_marts
+    target = out or scratch_dir(spark, "export")
+    return write_marts(spark, _pipe(spark, root).with_materialized_staging().marts(), target, names)
+
+
+def run_data_checks(spark: SparkSession, root: str, today=DEFAULT_DAY) -> DataFrame:
+    """Violation count of every publication check (``plans.gate.enforce`` fails the job on errors)."""
+    from cyclewatch.plans import gate
+    p = _pipe(spark, root).with_materialized_staging()
+    suite = gate.check_suite(p.marts(), staged_observations=p.staged_observations, series_config=p.series_config,
+                             labels=p.labels, expectations=p.expectations, today=today, keys=KEYS)
+    return gate.run_data_checks(spark, suite)
+
+
+def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage, build, check and export everything into ``out``; resumable."""
+    from cyclewatch.plans.refresh import refresh_all as run_refresh
+    from cyclewatch.session import scratch_dir
+    return run_refresh(spark, root, out or scratch_dir(spark, "refresh"))
+
+
+def stance_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Stance per economy and month as known at each landing day."""
+    from cyclewatch.plans.vintages import stance_by_vintage as replay
+    t = Tables(spark, root)
+    return replay(t.series_fetches, t.price_bars, keys=KEYS)
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_stage_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Staged observations kept current by a file stream over the fetch table."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.streaming import staging
+    target = out or scratch_dir(spark, "stream-observations")
+    _run_stream(staging.stream_stage_observations(spark, root, target, glob="series_fetches.parquet"))
+    return spark.read.parquet(f"{target}/staged_observations").select(*OBSERVATION_COLUMNS)
+
+
+def stream_stage_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Staged closes kept current by a file stream over the price bars."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.streaming import staging
+    target = out or scratch_dir(spark, "stream-prices")
+    _run_stream(staging.stream_stage_prices(spark, root, target, glob="price_bars.parquet"))
+    return spark.read.parquet(f"{target}/staged_prices").select(
+        "economy", "series_id", "observation_date", "value", "_ingested_at")
+
+
+def stream_regime_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Regime rows kept current by one stream over fetches and price bars."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.streaming import staging
+    target = out or scratch_dir(spark, "stream-regime")
+    _run_stream(staging.stream_regime_refresh(spark, root, root, target, fetch_glob="series_fetches.parquet",
+                                              bar_glob="price_bars.parquet"))
+    return spark.read.parquet(f"{target}/regime").select(*staging.REGIME_STREAM_COLUMNS)
