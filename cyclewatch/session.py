@@ -27,6 +27,11 @@ def build_session(master: str | None = None, app_name: str = "cyclewatch",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Response bodies are JSON that compresses ~25x in Parquet, so splits are sized
+        # by compressed bytes much smaller than the defaults; a 32 MB split still
+        # expands to several hundred MB of text to parse.
+        "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),
+        "spark.sql.files.openCostInBytes": str(1024 * 1024),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -62,6 +62,20 @@ def _landing_cols(keys: Sequence[str]) -> list[str]:
     return [*keys, *LANDING_KEY]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the scan yields fewer splits.
+
+    Response bodies compress very well, so a small Parquet file can hold a
+    large amount of JSON in a handful of row groups; parsing it in two or
+    three tasks would leave most cores idle. On a large input the scan
+    already has more splits than cores and this is a no-op.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def landing_winners(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
     """``fetch_id`` of the winning row of every landing.
 
@@ -113,7 +127,8 @@ def parse_response(response: str | Column = "response") -> Column:
 
 def reject_bad_responses(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Rows whose response cannot be staged, one per ``fetch_id``, with the first reason that applies."""
-    parsed = fetches.select("fetch_id", *_landing_cols(keys), parse_response("response")["reason"].alias("reason"))
+    raw = spread(fetches.select("fetch_id", *_landing_cols(keys), "response"))
+    parsed = raw.select("fetch_id", *_landing_cols(keys), parse_response("response")["reason"].alias("reason"))
     return (
         parsed.where(F.col("reason").isNotNull())
         .groupBy("fetch_id")
@@ -134,7 +149,8 @@ def winning_fetches(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> D
 
 def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
     """One typed row per element of each stageable response, with its array position."""
-    parsed = fetches.select(*_landing_cols(keys), "fetch_id", parse_response("response").alias("p"))
+    raw = spread(fetches.select(*_landing_cols(keys), "fetch_id", "response"))
+    parsed = raw.select(*_landing_cols(keys), "fetch_id", parse_response("response").alias("p"))
     rows = parsed.select(*_landing_cols(keys), "fetch_id", F.posexplode("p.observations").alias("pos", "o"))
     return rows.select(
         *keys,
