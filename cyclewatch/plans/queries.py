@@ -364,3 +364,8 @@ def stream_regime_refresh(spark: SparkSession, root: str, out: str | None = None
     _run_stream(staging.stream_regime_refresh(spark, root, root, target, fetch_glob="series_fetches.parquet",
                                               bar_glob="price_bars.parquet"))
     return spark.read.parquet(f"{target}/regime").select(*staging.REGIME_STREAM_COLUMNS)
+
+
+def revision_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per economy, series and landing day: count and size of the revisions it made."""
+    return revision_ops.revision_summary(revision_changes(spark, root), KEYS)
