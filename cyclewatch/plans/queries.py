@@ -51,7 +51,7 @@ def reject_bad_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def revision_log(spark: SparkSession, root: str) -> DataFrame:
     """All vintages of every landed observation, typed."""
-    return fetch_ops.revision_log(Tables(spark, root).series_fetches, KEYS)
+    return fetch_ops.revision_log(Tables(spark, root).series_fetches, KEYS, distinct_copies=True)
 
 
 def stage_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -165,15 +165,21 @@ def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",))
     )
 
 
-def revision_log(fetches: DataFrame, keys: Sequence[str] = ("economy",), with_position: bool = False) -> DataFrame:
+def revision_log(fetches: DataFrame, keys: Sequence[str] = ("economy",), with_position: bool = False,
+                 distinct_copies: bool = False) -> DataFrame:
     """Every observation of every winning, stageable landing: all vintages, typed.
 
     Winner selection happens on the narrow exploded rows, so neither the
     response text nor the winners list forces a shuffle of the raw bodies.
+    A row delivered twice shares its ``fetch_id``; with ``distinct_copies``
+    its elements are kept once (deduplicated on the narrow rows). Callers
+    that pick one version per observation do not need that exchange.
     """
     rows = explode_observations(fetches, keys)
     ids = landing_winners(fetches, keys).select("fetch_id")
     rows = rows.join(ids, "fetch_id", "left_semi")
+    if distinct_copies:
+        rows = rows.dropDuplicates(["fetch_id", "pos"])
     cols = [*keys, "series_id", "observation_date", "value", "realtime_start", "realtime_end", "_ingested_at"]
     return rows.select(*cols, "pos") if with_position else rows.select(*cols)
 

@@ -13,19 +13,62 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-# Relations each statement reads besides the input tables, in dependency order.
-DEPENDS: dict[str, tuple[str, ...]] = {
+# Relations each statement reads directly, besides the input tables.
+READS: dict[str, tuple[str, ...]] = {
     "fetch_winners": (),
     "revision_rows": ("fetch_winners",),
-    "stage_observations": ("fetch_winners", "revision_rows"),
+    "revision_log": ("revision_rows",),
+    "reject_bad_responses": (),
+    "stage_observations": ("revision_rows",),
+    "stage_series_metadata": ("fetch_winners",),
     "stage_prices": (),
-    "monthly_panel": ("fetch_winners", "revision_rows", "stage_observations", "stage_prices"),
-    "panel_changes": ("fetch_winners", "revision_rows", "stage_observations", "stage_prices", "monthly_panel"),
-    "fct_regime": ("fetch_winners", "revision_rows", "stage_observations", "stage_prices", "monthly_panel",
-                   "panel_changes"),
+    "skip_landed": (),
+    "trailing_window": ("stage_observations",),
+    "required_series": (),
+    "conform_indicator_rules": (),
+    "series_config": (),
+    "observation_calendar": ("stage_observations",),
+    "asof_align": ("stage_observations",),
+    "derive_series": ("asof_align",),
+    "fct_observations": ("stage_observations", "derive_series"),
+    "resample_monthly": ("stage_observations",),
+    "complete_curve_days": ("stage_observations",),
+    "yield_curve": ("complete_curve_days", "stage_observations"),
+    "monthly_panel": ("stage_observations", "stage_prices"),
+    "panel_changes": ("monthly_panel",),
+    "regime_core": ("monthly_panel", "panel_changes"),
+    "fct_regime": ("regime_core",),
+    "season_labels": ("regime_core",),
+    "phase_labels": ("regime_core",),
+    "signal_flags": ("regime_core",),
+    "stance_walk": ("regime_core",),
+    "regime_flags_long": ("fct_regime",),
+    "indicator_monitor": ("fct_regime", "regime_flags_long"),
+    "monitor_scope_ranges": ("indicator_monitor",),
+    "monitor_caps": ("monitor_scope_ranges",),
+    "latest_indicator_readings": ("indicator_monitor",),
+    "stance_episodes": ("fct_regime",),
+    "episode_stats": ("stance_episodes",),
+    "regime_runs": ("fct_regime",),
+    "regime_breadth": ("fct_regime",),
+    "check_not_null": ("fct_regime",),
+    "check_dense_months": ("fct_regime",),
+    "check_transitions": ("fct_regime",),
+    "check_expected_intervals": ("fct_regime",),
+    "check_no_future": ("stage_observations",),
+    "revision_changes": ("revision_rows",),
+    "series_freshness": ("reject_bad_responses", "stage_observations"),
 }
 
 
+def _ordered(name: str, seen: list[str]) -> list[str]:
+    for dep in READS.get(name, ()):
+        _ordered(dep, seen)
+    if name not in seen:
+        seen.append(name)
+    return seen
+
+
 def statement(name: str) -> str:
     """Text of one statement, without its trailing semicolon."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
@@ -35,6 +78,6 @@ def statement(name: str) -> str:
 
 def compose(name: str) -> str:
     """A standalone statement computing ``name`` from the input tables."""
-    parts = [*DEPENDS.get(name, ()), name]
+    parts = _ordered(name, [])
     ctes = ",\n".join(f"{d} AS (\n{statement(d)}\n)" for d in parts)
     return f"WITH {ctes}\nSELECT * FROM {name}"

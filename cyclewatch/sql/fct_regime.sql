@@ -1,96 +1,11 @@
--- Regime mart with default parameters; the stance is walked month by month with a recursive CTE.
-WITH RECURSIVE base AS (
-    SELECT p.economy, p.month, p.ff, p.y2, p.y10, p.baa, p.spx, p.sahm, p.sloos, p.lr_ff, p.claims, p.rec,
-           c.spr, c.y2ff, c.ffgap, c.d6_ff, c.d6_10, c.eq6, c.dsp6, c.claims3, c.ff_3m_ago, c.y10_3m_ago,
-           c.ff12, c.y1012, c.baa12, c.usd12, c.sma10, c.spxgap,
-           (c.d6_ff + c.d6_10) / 2 AS lvl, c.d6_10 - c.d6_ff AS slp,
-           row_number() OVER (PARTITION BY p.economy ORDER BY p.month) AS n
-    FROM monthly_panel AS p
-    JOIN panel_changes AS c ON c.economy = p.economy AND c.month = p.month
-),
-readings AS (
-    SELECT *,
-           CASE WHEN lvl IS NULL OR slp IS NULL OR (abs(d6_ff) < 0.25 AND abs(d6_10) < 0.25) THEN NULL
-                WHEN lvl >= 0 AND slp >= 0 THEN 'spring' WHEN lvl >= 0 THEN 'summer'
-                WHEN slp >= 0 THEN 'winter' ELSE 'autumn' END AS s_raw,
-           CASE WHEN eq6 IS NULL OR dsp6 IS NULL THEN NULL
-                WHEN eq6 > 0 AND dsp6 < 0 THEN 'riskon' WHEN eq6 > 0 THEN 'leverage'
-                WHEN dsp6 < 0 THEN 'repair' ELSE 'riskoff' END AS p_raw
-    FROM base
-),
-numbered AS (
-    SELECT economy, n, p_raw, row_number() OVER (PARTITION BY economy ORDER BY n) AS k
-    FROM readings WHERE p_raw IS NOT NULL
-),
-confirmed AS (
-    SELECT a.economy, a.n, CASE WHEN b.p_raw IS NULL OR b.p_raw = a.p_raw THEN a.p_raw END AS confirmed
-    FROM numbered AS a
-    LEFT JOIN numbered AS b ON b.economy = a.economy AND b.k = a.k - 1
-),
-labelled AS (
-    SELECT r.*,
-           last_value(r.s_raw IGNORE NULLS) OVER (
-               PARTITION BY r.economy ORDER BY r.n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS season,
-           last_value(c.confirmed IGNORE NULLS) OVER (
-               PARTITION BY r.economy ORDER BY r.n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
-    FROM readings AS r
-    LEFT JOIN confirmed AS c ON c.economy = r.economy AND c.n = r.n
-),
-flags AS (
-    SELECT *,
-           s_raw IS NULL AND season IS NOT NULL AS season_carried,
-           coalesce(spr < 0, false) AS f_s1,
-           CASE WHEN lr_ff IS NULL OR ff IS NULL THEN NULL ELSE ff > lr_ff END AS f_s2,
-           CASE WHEN sloos IS NULL THEN NULL ELSE sloos > 0 END AS f_s3,
-           coalesce(phase = 'leverage', false) AS f_s4,
-           coalesce(phase = 'riskoff', false) AS f_t1,
-           coalesce(y2ff < 0, false) AS f_t2,
-           coalesce(sahm >= 0.5, false) AS f_t3,
-           coalesce(spx < sma10, false) AS f_t4,
-           coalesce(phase = 'repair', false) AS f_h1,
-           coalesce(claims3 < 0, false) AS f_h2,
-           coalesce(spx > sma10, false) AS f_h3
-    FROM labelled
-),
-counts AS (
-    SELECT *,
-           CAST(coalesce(f_s1::INT, 0) + coalesce(f_s2::INT, 0) + coalesce(f_s3::INT, 0)
-                + coalesce(f_s4::INT, 0) AS INTEGER) AS n_s,
-           CAST(f_t1::INT + f_t2::INT + f_t3::INT + f_t4::INT AS INTEGER) AS n_t,
-           CAST(f_h1::INT + f_h2::INT + f_h3::INT AS INTEGER) AS n_h
-    FROM flags
-),
-memo AS (
-    SELECT *,
-           CAST(max(n_s) OVER (PARTITION BY economy ORDER BY n ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS INTEGER) AS s24
-    FROM counts
-),
-trig AS (
-    SELECT *, n_t >= 2 AND s24 >= 2 AS trig FROM memo
-),
-walk AS (
-    SELECT economy, n, CASE WHEN trig THEN 'reduce' WHEN n_s >= 2 THEN 'nochase' ELSE 'normal' END AS stance
-    FROM trig WHERE n = 1
-    UNION ALL
-    SELECT c.economy, c.n,
-           CASE WHEN w.stance = 'reduce' THEN CASE WHEN c.n_h >= 2 THEN 'restore' ELSE 'reduce' END
-                WHEN w.stance = 'restore' THEN
-                    CASE WHEN c.trig THEN 'reduce'
-                         WHEN c.n_t = 0 THEN (CASE WHEN c.n_s >= 2 THEN 'nochase' ELSE 'normal' END)
-                         ELSE 'restore' END
-                ELSE CASE WHEN c.trig THEN 'reduce' WHEN c.n_s >= 2 THEN 'nochase' ELSE 'normal' END
-           END
-    FROM walk AS w
-    JOIN trig AS c ON c.economy = w.economy AND c.n = w.n + 1
-)
-SELECT t.economy, t.month, t.season, t.season_carried, t.lvl, t.slp, t.d6_ff, t.d6_10, t.phase, t.eq6, t.dsp6,
-       w.stance, t.n_s, t.n_t, t.n_h, t.s24,
-       t.f_s1, t.f_s2, t.f_s3, t.f_s4, t.f_t1, t.f_t2, t.f_t3, t.f_t4,
-       t.f_h1 AND w.stance IN ('reduce', 'restore') AS f_h1,
-       t.f_h2 AND w.stance IN ('reduce', 'restore') AS f_h2,
-       t.f_h3 AND w.stance IN ('reduce', 'restore') AS f_h3,
-       t.ff, t.y2, t.y10, t.baa, t.spx, t.sma10, t.spxgap, t.spr, t.y2ff, t.ffgap, t.claims3, t.ff12, t.y1012,
-       t.baa12, t.usd12, t.sahm, t.sloos, t.lr_ff, t.claims, t.rec, t.ff_3m_ago, t.y10_3m_ago,
-       t.month >= DATE '1987-01-01' AS in_display_window
-FROM trig AS t
-JOIN walk AS w ON w.economy = t.economy AND w.n = t.n
+-- Regime mart: recovery flags masked outside reduce and restore, display window tagged.
+SELECT economy, month, season, season_carried, lvl, slp, d6_ff, d6_10, phase, eq6, dsp6,
+       stance, n_s, n_t, n_h, s24,
+       f_s1, f_s2, f_s3, f_s4, f_t1, f_t2, f_t3, f_t4,
+       f_h1 AND stance IN ('reduce', 'restore') AS f_h1,
+       f_h2 AND stance IN ('reduce', 'restore') AS f_h2,
+       f_h3 AND stance IN ('reduce', 'restore') AS f_h3,
+       ff, y2, y10, baa, spx, sma10, spxgap, spr, y2ff, ffgap, claims3, ff12, y1012,
+       baa12, usd12, sahm, sloos, lr_ff, claims, rec, ff_3m_ago, y10_3m_ago,
+       month >= DATE '1987-01-01' AS in_display_window
+FROM regime_core

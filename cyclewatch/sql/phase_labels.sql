@@ -1,0 +1,2 @@
+-- Phase reading and confirmed phase per month.
+SELECT economy, month, eq6, dsp6, p_raw AS phase_reading, phase FROM regime_core

@@ -1,0 +1,2 @@
+-- Season per month, held through quiet months.
+SELECT economy, month, d6_ff, d6_10, lvl, slp, season, season_carried FROM regime_core

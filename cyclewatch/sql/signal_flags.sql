@@ -1,0 +1,3 @@
+-- Unmasked flags and per-stage counts.
+SELECT economy, month, f_s1, f_s2, f_s3, f_s4, f_t1, f_t2, f_t3, f_t4, f_h1, f_h2, f_h3, n_s, n_t, n_h
+FROM regime_core

@@ -1,0 +1,2 @@
+-- Memory, trigger and stance per month.
+SELECT economy, month, s24, trigger, stance FROM regime_core
