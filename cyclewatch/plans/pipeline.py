@@ -96,7 +96,7 @@ class Pipeline:
         if "observations" in self.staged:
             return self.staged["observations"].where(F.col("series_id").isin(panel_ops.panel_series_ids()))
         wanted = self.fetches.where(F.col("series_id").isin(panel_ops.panel_series_ids()))
-        rev = fetch_ops.revision_log(wanted, self.keys, with_position=True)
+        rev = fetch_ops.revision_log(wanted, self.keys, with_position=True, fields=fetch_ops.VALUE_FIELDS)
         rev = rev.withColumn("month", F.trunc("observation_date", "month")).repartition(*self.keys, "month")
         return fetch_ops.latest_revision(rev, self.keys, by_month=True)
 

@@ -243,7 +243,8 @@ def resample_monthly(spark: SparkSession, root: str) -> DataFrame:
 def revision_changes(spark: SparkSession, root: str) -> DataFrame:
     """Observations whose value a later landing changed."""
     fetches = Tables(spark, root).series_fetches
-    return revision_ops.revision_changes(fetch_ops.revision_log(fetches, KEYS, with_position=True), KEYS)
+    rev = fetch_ops.revision_log(fetches, KEYS, with_position=True, fields=fetch_ops.VALUE_FIELDS)
+    return revision_ops.revision_changes(rev, KEYS)
 
 
 def series_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -318,10 +319,13 @@ def run_data_checks(spark: SparkSession, root: str, today=DEFAULT_DAY) -> DataFr
 
 
 def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage, build, check and export everything into ``out``; resumable."""
+    """Stage, build, check and export everything into ``out``; resumable.
+
+    Returns the step report; a failed check is reported and blocks the export.
+    """
     from cyclewatch.plans.refresh import refresh_all as run_refresh
     from cyclewatch.session import scratch_dir
-    return run_refresh(spark, root, out or scratch_dir(spark, "refresh"))
+    return run_refresh(spark, root, out or scratch_dir(spark, "refresh"), fail_on_violation=False)
 
 
 def stance_by_vintage(spark: SparkSession, root: str) -> DataFrame:

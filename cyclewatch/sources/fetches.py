@@ -20,21 +20,25 @@ from cyclewatch.functions.columns import ordering_key, plain_number, try_date
 
 CORRUPT = "_corrupt_record"
 
-OBSERVATION_ELEMENT = T.StructType([
-    T.StructField("date", T.StringType()),
-    T.StructField("realtime_start", T.StringType()),
-    T.StructField("realtime_end", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
+ELEMENT_FIELDS: tuple[str, ...] = ("date", "realtime_start", "realtime_end", "value")
+# Jobs that only need dated values parse a narrower element, which is markedly
+# cheaper; validity and rejection reasons do not depend on the element fields.
+VALUE_FIELDS: tuple[str, ...] = ("date", "value")
 
-# Typed view of a response body. ``count`` stays text so a valid document is
-# never flagged corrupt because of a type mismatch.
-RESPONSE_SCHEMA = T.StructType([
-    T.StructField("count", T.StringType()),
-    T.StructField("error_code", T.StringType()),
-    T.StructField("observations", T.ArrayType(OBSERVATION_ELEMENT)),
-    T.StructField(CORRUPT, T.StringType()),
-])
+
+def response_schema(fields: Sequence[str] = ELEMENT_FIELDS) -> T.StructType:
+    """Typed view of a response body. ``count`` stays text so a valid document is
+    never flagged corrupt because of a type mismatch."""
+    element = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    return T.StructType([
+        T.StructField("count", T.StringType()),
+        T.StructField("error_code", T.StringType()),
+        T.StructField("observations", T.ArrayType(element)),
+        T.StructField(CORRUPT, T.StringType()),
+    ])
+
+
+RESPONSE_SCHEMA = response_schema()
 
 # Loose view used only when the typed view fails: every member as raw text.
 LOOSE_RESPONSE_SCHEMA = T.StructType([
@@ -90,7 +94,7 @@ def landing_winners(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> D
     )
 
 
-def parse_response(response: str | Column = "response") -> Column:
+def parse_response(response: str | Column = "response", fields: Sequence[str] = ELEMENT_FIELDS) -> Column:
     """Struct with the parsed body, its validity and its rejection reason.
 
     Fields: ``observations`` (array of string structs or NULL), ``count``
@@ -98,7 +102,7 @@ def parse_response(response: str | Column = "response") -> Column:
     ``invalid_json``, ``error_document`` or ``count_mismatch``).
     """
     body = F.col(response) if isinstance(response, str) else response
-    typed = F.from_json(body, RESPONSE_SCHEMA, _JSON_OPTIONS)
+    typed = F.from_json(body, response_schema(fields), _JSON_OPTIONS)
     typed_ok = typed.isNotNull() & typed[CORRUPT].isNull()
     # The loose view is parsed only for the rare bodies the typed view rejects.
     loose = F.when(~typed_ok, F.from_json(body, LOOSE_RESPONSE_SCHEMA, _JSON_OPTIONS))
@@ -147,18 +151,26 @@ def winning_fetches(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> D
     return fetches.join(ids, "fetch_id", "left_semi")
 
 
-def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
-    """One typed row per element of each stageable response, with its array position."""
+def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",),
+                         fields: Sequence[str] = ELEMENT_FIELDS) -> DataFrame:
+    """One typed row per element of each stageable response, with its array position.
+
+    Without the realtime fields in ``fields`` those columns are NULL.
+    """
     raw = spread(fetches.select(*_landing_cols(keys), "fetch_id", "response"))
-    parsed = raw.select(*_landing_cols(keys), "fetch_id", parse_response("response").alias("p"))
+    parsed = raw.select(*_landing_cols(keys), "fetch_id", parse_response("response", fields).alias("p"))
     rows = parsed.select(*_landing_cols(keys), "fetch_id", F.posexplode("p.observations").alias("pos", "o"))
+
+    def date_field(name: str) -> Column:
+        return try_date(f"o.{name}") if name in fields else F.lit(None).cast("date")
+
     return rows.select(
         *keys,
         "series_id",
         try_date("o.date").alias("observation_date"),
         plain_number("o.value").alias("value"),
-        try_date("o.realtime_start").alias("realtime_start"),
-        try_date("o.realtime_end").alias("realtime_end"),
+        date_field("realtime_start").alias("realtime_start"),
+        date_field("realtime_end").alias("realtime_end"),
         F.col("ingested_at").alias("_ingested_at"),
         "pos",
         "fetch_id",
@@ -166,7 +178,7 @@ def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",))
 
 
 def revision_log(fetches: DataFrame, keys: Sequence[str] = ("economy",), with_position: bool = False,
-                 distinct_copies: bool = False) -> DataFrame:
+                 distinct_copies: bool = False, fields: Sequence[str] = ELEMENT_FIELDS) -> DataFrame:
     """Every observation of every winning, stageable landing: all vintages, typed.
 
     Winner selection happens on the narrow exploded rows, so neither the
@@ -175,7 +187,7 @@ def revision_log(fetches: DataFrame, keys: Sequence[str] = ("economy",), with_po
     its elements are kept once (deduplicated on the narrow rows). Callers
     that pick one version per observation do not need that exchange.
     """
-    rows = explode_observations(fetches, keys)
+    rows = explode_observations(fetches, keys, fields)
     ids = landing_winners(fetches, keys).select("fetch_id")
     rows = rows.join(ids, "fetch_id", "left_semi")
     if distinct_copies:
