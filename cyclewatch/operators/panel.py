@@ -89,6 +89,34 @@ def month_spine(ends: DataFrame, keys: Sequence[str], start, lead_months: int =
     )
 
 
+MONTHLY_VALUES: tuple[str, ...] = (
+    "ff", "ff_bd", "y2", "y10", "baa", "claims", "usd", "sahm", "rec", "lr_raw", "sloos_own", "spx",
+)
+
+
+def on_spine(monthly: DataFrame, keys: Sequence[str], start, lead_months: int = 0) -> DataFrame:
+    """Lays monthly values on a dense month spine, reading ``monthly`` once.
+
+    Each entity's spine runs from ``start`` (minus ``lead_months``) through
+    its last month holding a spine-ending row (``_ends``). A window over the
+    entity finds that month; the row of that month expands into the whole
+    spine, every other row stands for its own month, and one grouping by
+    (keys, month) merges them. The grouping and the later month windows
+    reuse the entity partitioning of the window, so the monthly table is
+    neither scanned twice nor shuffled again.
+    """
+    first = F.add_months(F.lit(start).cast("date"), -lead_months)
+    end = F.max(F.when(F.col("_ends"), F.col("month"))).over(Window.partitionBy(*keys))
+    marked = monthly.withColumn("_end", end).where(F.col("_end") >= F.lit(start).cast("date"))
+    spread = F.when(F.col("month") == F.col("_end"), F.sequence(first, F.col("_end"), F.expr("interval 1 month")))
+    rows = marked.select(
+        *keys, F.col("month").alias("_own"), "_end", *MONTHLY_VALUES,
+        F.explode(F.coalesce(spread, F.array(F.col("month")))).alias("month"),
+    ).where((F.col("month") >= first) & (F.col("month") <= F.col("_end")))
+    own = F.col("month") == F.col("_own")
+    return rows.groupBy(*keys, "month").agg(*[F.max(F.when(own, F.col(c))).alias(c) for c in MONTHLY_VALUES])
+
+
 def monthly_panel(observations: DataFrame, prices: DataFrame, params: RegimeParams = RegimeParams(),
                   keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Gap-free monthly panel per entity, with limited and unlimited carry-forward.
@@ -101,15 +129,12 @@ def monthly_panel(observations: DataFrame, prices: DataFrame, params: RegimePara
     """
     obs_m = monthly_observations(observations, keys)
     spx_m = monthly_equity(prices, keys)
-    monthly = obs_m.join(spx_m, [*keys, "month"], "full")
-    ends = (
-        monthly.where(F.col("has_end") | F.col("spx").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max("month").alias("end_month"))
+    monthly = obs_m.join(spx_m, [*keys, "month"], "full").withColumn(
+        "_ends", F.coalesce(F.col("has_end"), F.lit(False)) | F.col("spx").isNotNull()
     )
-    spine = month_spine(ends, keys, params.panel_start, lead_months=1)
     w = month_window(keys)
-    ext = spine.join(monthly, [*keys, "month"], "left").withColumn("sloos_prev", F.lag("sloos_own", 1).over(w))
+    ext = on_spine(monthly, keys, params.panel_start, lead_months=1)
+    ext = ext.withColumn("sloos_prev", F.lag("sloos_own", 1).over(w))
     panel = ext.where(F.col("month") >= F.lit(params.panel_start).cast("date"))
     w_all = w.rowsBetween(Window.unboundedPreceding, 0)
 

@@ -101,6 +101,20 @@ def test_carry_forward_limited_and_unlimited(spark):
     assert [r.lr_ff for r in out] == [1.0, 1.0, 1.0, 1.0, 2.0]
 
 
+def test_spine_ends_at_last_spine_series_month(spark):
+    p = RegimeParams(panel_start=D(2000, 1, 1))
+    obs = spark.createDataFrame(
+        [("E1", "POLRATE_D", D(2000, 3, 2), None), ("E1", "UNEMPGAP_M", D(2000, 6, 1), 1.0),
+         ("E1", "UNEMPGAP_M", D(1999, 6, 1), 1.0), ("E2", "POLRATE_D", D(1999, 12, 31), 1.0)],
+        "economy string, series_id string, observation_date date, value double")
+    prices = spark.createDataFrame([("E1", "EQIDX", D(2000, 2, 3), 10.0)],
+                                   "economy string, series_id string, observation_date date, value double")
+    out = panel.monthly_panel(obs, prices, p).orderBy("month").collect()
+    # E1 runs Jan-Mar 2000 (a NULL policy-rate row still ends the spine); E2 ends before the start.
+    assert [(r.economy, r.month) for r in out] == [("E1", D(2000, 1, 1)), ("E1", D(2000, 2, 1)), ("E1", D(2000, 3, 1))]
+    assert [r.spx for r in out] == [None, 10.0, None]
+
+
 def test_ten_month_trend_needs_full_window(spark):
     df = _panel_rows(spark, [float(i) for i in range(1, 12)], "spx")
     for c in ("ff", "ff_bd", "y2", "y10", "baa", "claims", "usd", "lr_ff"):
