@@ -234,14 +234,18 @@ def stage_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -
 
 
 def stage_series_metadata(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
-    """Latest metadata entry per (keys, series_id), the id taken from the document as written."""
-    winners = winning_fetches(fetches.select(*_landing_cols(keys), "retrieved_at", "fetch_id", "series_meta"), keys)
+    """Latest metadata entry per (keys, series_id), the id taken from the document as written.
+
+    Metadata documents are parsed where they are read; only the parsed
+    entries, not the bodies, meet the winners list.
+    """
     meta = F.from_json("series_meta", META_SCHEMA, _JSON_OPTIONS)
-    parsed = winners.select(*keys, "ingested_at", meta.alias("m")).where(
-        F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull() & F.col("m.seriess").isNotNull()
-    )
-    entries = parsed.select(*keys, "ingested_at", F.posexplode("m.seriess").alias("pos", "e"))
-    entries = entries.where(F.col("e.id").isNotNull())
+    parsed = fetches.select(*keys, "ingested_at", "fetch_id", meta.alias("m"))
+    entries = parsed.select(
+        *keys, "ingested_at", "fetch_id",
+        F.posexplode(F.when(F.col(f"m.{CORRUPT}").isNull(), F.col("m.seriess"))).alias("pos", "e"),
+    ).where(F.col("e.id").isNotNull())
+    entries = entries.join(landing_winners(fetches, keys).select("fetch_id"), "fetch_id", "left_semi")
     order = ordering_key("ingested_at", "pos")
     latest = (
         entries.withColumn("_order", order)
@@ -264,20 +268,26 @@ def landing_manifests(fetches: DataFrame, keys: Sequence[str] = ("economy",)) ->
     """One provenance record per landing, from its winning row.
 
     ``sha256`` digests the response exactly as stored; the request parameters
-    keep every entry except the secret ``api_key``.
+    keep every entry except the secret ``api_key``. Digest, count and
+    metadata fields are computed where the rows are read, so only the narrow
+    records meet the winners list and no body is shuffled.
     """
-    winners = winning_fetches(fetches, keys).dropDuplicates(["fetch_id"])
     meta = F.from_json("series_meta", META_SCHEMA, _JSON_OPTIONS)
     first = F.when(meta.isNotNull() & meta[CORRUPT].isNull(), meta["seriess"][0])
     params = F.filter("request_params", lambda p: p["name"].isNotNull() & (p["name"] != F.lit("api_key")))
-    return winners.select(
+    raw = spread(fetches.select(*_landing_cols(keys), "fetch_id", "retrieved_at", "request_params", "response",
+                                "series_meta"))
+    records = raw.select(
+        "fetch_id",
         *keys,
         "series_id",
         "ingested_at",
         "retrieved_at",
         F.sha2(F.col("response"), 256).alias("sha256"),
-        parse_response("response")["count"].alias("n_observations"),
+        parse_response("response", ("date",))["count"].alias("n_observations"),
         *[first[f].alias(f) for f in ("observation_start", "observation_end", "last_updated", "title", "units",
                                       "frequency_short", "seasonal_adjustment_short")],
         F.map_from_entries(params).alias("request_params"),
     )
+    winners = records.join(landing_winners(fetches, keys).select("fetch_id"), "fetch_id", "left_semi")
+    return winners.dropDuplicates(["fetch_id"]).drop("fetch_id")
