@@ -176,17 +176,23 @@ class Pipeline:
     def yield_curve(self) -> DataFrame:
         return curve_ops.yield_curve(self.staged_observations, self._need("tenors"), self.keys)
 
+    MART_ATTRIBUTES = {
+        "dim_series": "dim_series",
+        "fct_observations": "fct_observations",
+        "fct_regime": "regime",
+        "fct_indicator_monitor": "indicator_monitor",
+        "fct_monitor_caps": "monitor_caps",
+        "fct_stance_episodes": "stance_episodes",
+        "fct_yield_curve": "yield_curve",
+    }
+
+    def mart(self, name: str) -> DataFrame:
+        """One published mart by name."""
+        return getattr(self, self.MART_ATTRIBUTES[name])
+
     def marts(self) -> dict[str, DataFrame]:
         """The seven published marts by name."""
-        return {
-            "dim_series": self.dim_series,
-            "fct_observations": self.fct_observations,
-            "fct_regime": self.regime,
-            "fct_indicator_monitor": self.indicator_monitor,
-            "fct_monitor_caps": self.monitor_caps,
-            "fct_stance_episodes": self.stance_episodes,
-            "fct_yield_curve": self.yield_curve,
-        }
+        return {name: self.mart(name) for name in self.MART_ATTRIBUTES}
 
     def with_materialized_staging(self) -> Pipeline:
         """A pipeline whose staged tables are checkpointed once to the shared checkpoint folder.
@@ -204,9 +210,16 @@ class Pipeline:
             "metadata": self.staged_metadata.checkpoint(eager=True),
             "rejected": self.rejected.checkpoint(eager=True),
         }
-        return Pipeline(self.fetches, self.bars, catalog=self.catalog, rules=self.rules, labels=self.labels,
-                        tenors=self.tenors, expectations=self.expectations, params=self.params, keys=self.keys,
-                        staged=staged)
+        materialized = Pipeline(self.fetches, self.bars, catalog=self.catalog, rules=self.rules, labels=self.labels,
+                                tenors=self.tenors, expectations=self.expectations, params=self.params,
+                                keys=self.keys, staged=staged)
+        # The regime feeds four marts and the checks; build it once.
+        materialized.use_regime(materialized.regime.checkpoint(eager=True))
+        return materialized
+
+    def use_regime(self, regime: DataFrame) -> None:
+        """Serve the regime mart from an already built table (written or checkpointed)."""
+        self.__dict__["regime"] = regime
 
     def _need(self, name: str) -> DataFrame:
         df = getattr(self, name)
