@@ -27,19 +27,26 @@ def observation_calendar(observations: DataFrame, ids: Sequence[str] = P.DERIVED
 
 
 def asof_align(observations: DataFrame, ids: Sequence[str] = P.DERIVED_INPUTS,
-               keys: Sequence[str] = ("economy",)) -> DataFrame:
+               keys: Sequence[str] = ("economy",), prefilter: bool = True) -> DataFrame:
     """Each calendar date with every listed series' latest non-NULL value on or before it.
 
     The calendar is the union of the listed series' non-NULL dates, so the
     pivot below produces exactly one row per calendar date; the running
     ``last`` then carries each series forward without an age limit.
+
+    With ``prefilter`` the series filter reaches the scan. Without it the
+    series are picked after the daily pivot, so a caller that also reads
+    every staged row shares one staging computation with this branch.
     """
     ids = list(ids)
-    rows = observations.where(F.col("series_id").isin(ids) & F.col("value").isNotNull())
     sid = F.col("series_id")
+    known = F.col("value").isNotNull()
+    rows = observations.where(sid.isin(ids) & known) if prefilter else observations
     on_day = rows.groupBy(*keys, "observation_date").agg(
-        *[F.max(F.when(sid == s, F.col("value"))).alias(s) for s in ids]
+        *[F.max(F.when((sid == s) & known, F.col("value"))).alias(s) for s in ids]
     )
+    if not prefilter:
+        on_day = on_day.where(F.coalesce(*[F.col(s) for s in ids]).isNotNull())
     w = Window.partitionBy(*keys).orderBy("observation_date").rowsBetween(Window.unboundedPreceding, 0)
     return on_day.select(*keys, "observation_date", *[F.last(s, ignorenulls=True).over(w).alias(s) for s in ids])
 

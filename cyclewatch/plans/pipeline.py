@@ -137,7 +137,10 @@ class Pipeline:
 
     @cached_property
     def fct_observations(self) -> DataFrame:
-        return align_ops.fct_observations(self.staged_observations, self.derived_observations,
+        # The derived branch picks its inputs after staging, so both branches share one staging.
+        aligned = align_ops.asof_align(self.staged_observations, P.DERIVED_INPUTS, self.keys, prefilter=False)
+        derived = align_ops.derive_series(aligned, P.DERIVED_FORMULAS, self.keys)
+        return align_ops.fct_observations(self.staged_observations, derived,
                                           self.params.history_start, P.RECESSION_SERIES, self.keys)
 
     # ---- catalog --------------------------------------------------------------

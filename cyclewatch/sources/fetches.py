@@ -159,7 +159,10 @@ def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",),
     """
     raw = spread(fetches.select(*_landing_cols(keys), "fetch_id", "response"))
     parsed = raw.select(*_landing_cols(keys), "fetch_id", parse_response("response", fields).alias("p"))
-    rows = parsed.select(*_landing_cols(keys), "fetch_id", F.posexplode("p.observations").alias("pos", "o"))
+    # The outer form keeps the optimizer from inferring a non-empty-array filter,
+    # which would evaluate the parse once more inside the scan's filter.
+    rows = parsed.select(*_landing_cols(keys), "fetch_id", F.posexplode_outer("p.observations").alias("pos", "o"))
+    rows = rows.where(F.col("pos").isNotNull())
 
     def date_field(name: str) -> Column:
         return try_date(f"o.{name}") if name in fields else F.lit(None).cast("date")
@@ -243,7 +246,7 @@ def stage_series_metadata(fetches: DataFrame, keys: Sequence[str] = ("economy",)
     parsed = fetches.select(*keys, "ingested_at", "fetch_id", meta.alias("m"))
     entries = parsed.select(
         *keys, "ingested_at", "fetch_id",
-        F.posexplode(F.when(F.col(f"m.{CORRUPT}").isNull(), F.col("m.seriess"))).alias("pos", "e"),
+        F.posexplode_outer(F.when(F.col(f"m.{CORRUPT}").isNull(), F.col("m.seriess"))).alias("pos", "e"),
     ).where(F.col("e.id").isNotNull())
     entries = entries.join(landing_winners(fetches, keys).select("fetch_id"), "fetch_id", "left_semi")
     order = ordering_key("ingested_at", "pos")
