@@ -27,6 +27,7 @@ READS: dict[str, tuple[str, ...]] = {
     "required_series": (),
     "conform_indicator_rules": (),
     "series_config": (),
+    "dim_series": ("series_config", "stage_series_metadata"),
     "observation_calendar": ("stage_observations",),
     "asof_align": ("stage_observations",),
     "derive_series": ("asof_align",),
