@@ -76,7 +76,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        # Hashing on the fetch id is deterministic, so a retried task after a
+        # lost executor sees the same rows without sorting the bodies first.
+        return df.repartition(target, "fetch_id")
     return df
 
 
