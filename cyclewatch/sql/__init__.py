@@ -22,6 +22,7 @@ READS: dict[str, tuple[str, ...]] = {
     "stage_observations": ("revision_rows",),
     "stage_series_metadata": ("fetch_winners",),
     "stage_prices": (),
+    "price_payloads": (),
     "skip_landed": (),
     "trailing_window": ("stage_observations",),
     "required_series": (),

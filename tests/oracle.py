@@ -24,6 +24,14 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and not hasattr(v, "item"):
+        return _norm(v.tolist())
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0:
+        return _norm(v.tolist())
     if hasattr(v, "isoformat") and not isinstance(v, str):
         text = v.isoformat().replace("T", " ")
         return text[:10] if text[10:].strip(" :0") == "" else text
@@ -35,7 +43,7 @@ def _norm(v):
 def normalise(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     rows = []
     for rec in df[cols].itertuples(index=False, name=None):
-        rows.append(tuple(_norm(x) if not (isinstance(x, float) and pd.isna(x)) else None for x in rec))
+        rows.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
