@@ -63,3 +63,33 @@ def yield_curve(observations: DataFrame, tenors: DataFrame, keys: Sequence[str]
         F.col("tenor_years").cast("double").alias("tenor_years"), "tenor_label", "is_policy_rate",
         F.col("value").alias("yield"),
     )
+
+
+def curve_history(observations: DataFrame, tenors: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """Shape of the curve on every complete day: level, two slopes and the 2-5-10 butterfly.
+
+    ``level`` is the mean of all tenor yields; ``slope_3m_10y`` and
+    ``slope_2y_10y`` are the 10-year yield minus the 3-month and 2-year
+    yields; ``butterfly_2_5_10`` is ``2 * y5 - y2 - y10``. Tenors are found by
+    their maturity in years, so any tenor table with those maturities works;
+    a missing maturity gives NULL. The yields of a day stay in the group that
+    found the day complete, so the shape needs no further exchange.
+    """
+    days = complete_days_with_yields(observations, tenors, keys)
+    points = days.select(*keys, "observation_date", F.inline("yields"))
+    attrs = tenors.select("series_id", F.col("tenor_years").cast("double").alias("t"))
+    joined = points.join(attrs, "series_id", "inner")
+
+    def at(years: float):
+        return F.max(F.when(F.col("t") == F.lit(years), F.col("value")))
+
+    shaped = joined.groupBy(*keys, "observation_date").agg(
+        F.avg("value").alias("level"), at(0.25).alias("_y3m"), at(2.0).alias("_y2"), at(5.0).alias("_y5"),
+        at(10.0).alias("_y10"),
+    )
+    return shaped.select(
+        *keys, "observation_date", "level",
+        (F.col("_y10") - F.col("_y3m")).alias("slope_3m_10y"),
+        (F.col("_y10") - F.col("_y2")).alias("slope_2y_10y"),
+        (F.lit(2.0) * F.col("_y5") - F.col("_y2") - F.col("_y10")).alias("butterfly_2_5_10"),
+    )

@@ -373,3 +373,9 @@ def stream_regime_refresh(spark: SparkSession, root: str, out: str | None = None
 def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per economy, series and landing day: count and size of the revisions it made."""
     return revision_ops.revision_summary(revision_changes(spark, root), KEYS)
+
+
+def curve_history(spark: SparkSession, root: str) -> DataFrame:
+    """Level, slopes and butterfly of the yield curve on every complete day per economy."""
+    p = _pipe(spark, root)
+    return curve_ops.curve_history(p.staged_observations, p.tenors, KEYS)

@@ -36,6 +36,7 @@ READS: dict[str, tuple[str, ...]] = {
     "resample_monthly": ("stage_observations",),
     "complete_curve_days": ("stage_observations",),
     "yield_curve": ("complete_curve_days", "stage_observations"),
+    "curve_history": ("complete_curve_days", "stage_observations"),
     "monthly_panel": ("stage_observations", "stage_prices"),
     "panel_changes": ("monthly_panel",),
     "regime_core": ("monthly_panel", "panel_changes"),
