@@ -65,3 +65,23 @@ def test_regime_plan_has_no_python_and_partitions_windows(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_bodies_are_scanned_once_per_job(spark, data_dir):
+    from cyclewatch.plans import queries as q
+
+    def static_plan(job):
+        # Adaptive execution reuses exchanges only at run time; the static plan shows the reuse.
+        previous = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+    for job in (q.build_fct_regime, q.build_fct_observations, q.stage_observations):
+        plan = static_plan(job)
+        body_scans = [line for line in plan.splitlines() if "FileScan" in line and "response#" in line]
+        reused = plan.count("ReusedExchange")
+        assert len(body_scans) == 1 or (len(body_scans) == 2 and reused >= 1), job.__name__
+        assert "from_json" not in "".join(line for line in plan.splitlines() if "DataFilters" in line)
