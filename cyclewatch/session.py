@@ -46,8 +46,9 @@ def build_session(master: str | None = None, app_name: str = "cyclewatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run), a fresh folder is made under the
-    system temporary directory and registered as the checkpoint folder.
+    When the setting is absent, a local-mode session gets a fresh folder under
+    the system temporary directory; a cluster session must name a shared
+    folder, since executors cannot see one machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="cyclewatch-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
