@@ -41,6 +41,7 @@ READS: dict[str, tuple[str, ...]] = {
     "panel_changes": ("monthly_panel",),
     "regime_core": ("monthly_panel", "panel_changes"),
     "fct_regime": ("regime_core",),
+    "regime_summary": ("fct_regime",),
     "season_labels": ("regime_core",),
     "phase_labels": ("regime_core",),
     "signal_flags": ("regime_core",),
