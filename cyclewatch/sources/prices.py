@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 DOWNLOAD_KEY: tuple[str, ...] = ("series_id", "downloaded_at")
 
-# Microseconds in a day: the bar time within its day fits in 37 bits.
-_DAY_MICROS = 86_400_000_000
-
 
 def six_decimals(close: str | Column) -> Column:
     """Close written with exactly six decimals."""
@@ -25,18 +22,22 @@ def six_decimals(close: str | Column) -> Column:
 
 
 def usable_bars(bars: DataFrame) -> DataFrame:
-    """Bars with a real close, with their trading day and time within the day."""
+    """Bars with a real close, with their trading day (the date of the local bar time)."""
     return bars.where(F.col("close").isNotNull() & ~F.isnan("close")).withColumn(
         "observation_date", F.to_date("ts")
     )
 
 
 def _day_order(download_day: str, ts: str) -> Column:
-    """BIGINT ordering (download day, bar time) for bars of one trading day."""
-    within_day = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(
-        F.to_date(ts).cast("timestamp")
-    )
-    return F.shiftleft(F.unix_date(F.col(download_day)).cast("long"), 37) + within_day
+    """BIGINT ordering (download day, bar time) for bars of one trading day.
+
+    The time of day is read from the wall-clock fields, so the ordering does
+    not depend on the session time zone; in microseconds it fits in 37 bits.
+    """
+    t = F.col(ts)
+    whole = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return F.shiftleft(F.unix_date(F.col(download_day)).cast("long"), 37) + whole + seconds
 
 
 def download_closes(bars: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
