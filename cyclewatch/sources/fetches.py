@@ -134,7 +134,9 @@ def parse_response(response: str | Column = "response", fields: Sequence[str] =
 def reject_bad_responses(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Rows whose response cannot be staged, one per ``fetch_id``, with the first reason that applies."""
     raw = spread(fetches.select("fetch_id", *_landing_cols(keys), "response"))
-    parsed = raw.select("fetch_id", *_landing_cols(keys), parse_response("response")["reason"].alias("reason"))
+    # Validity and reasons do not depend on the element fields, so the narrowest element is parsed.
+    reason = parse_response("response", ("date",))["reason"]
+    parsed = raw.select("fetch_id", *_landing_cols(keys), reason.alias("reason"))
     return (
         parsed.where(F.col("reason").isNotNull())
         .groupBy("fetch_id")
