@@ -70,9 +70,10 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, words: int = WOR
     pairs = (documents.select("doc_id", "text", document_key().alias("doc_key")).join(likely, "doc_key")
              .join(items, "item").withColumn("doc_words", _words("text")).withColumn("item_words", _words("item_text"))
              .select("doc_id", "item_id", "doc_key", phrases("item_words").alias("wanted"), phrases("doc_words").alias("there")))
-    return (pairs.select("doc_id", "item_id", F.size("wanted").alias("n_shingles"),
-                         F.size(F.array_intersect("wanted", "there")).alias("n_shared"), "doc_key")
-            .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    # Written before it is filtered: else the comparison would move into the join, and be made anew for every word.
+    compared = stored(pairs.select("doc_id", "item_id", F.size("wanted").alias("n_shingles"),
+                                   F.size(F.array_intersect("wanted", "there")).alias("n_shared"), "doc_key"), "compared-items")
+    return (compared.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
             .where(F.col("containment") >= containment - 1e-9)
             .select("doc_id", "item_id", "n_shingles", "n_shared", "containment", "doc_key"))
 
