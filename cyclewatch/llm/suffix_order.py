@@ -25,6 +25,8 @@ LENGTH = 50
 GRAM = 20
 #: Windows in one stretch at most, so that a reply is one 32-bit mask.
 STRETCH = 32
+#: Smaller packs than elsewhere, since every byte of a text starts a suffix.
+PACK_BYTES = 1_000_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -126,7 +128,7 @@ def remove_shared_suffixes(documents: DataFrame, length: int = LENGTH) -> DataFr
     empty. A null id counts as larger than any other and stays null. Rows with
     the same id never remove each other's text. Other columns are ignored.
     """
-    packs = p.pack(p.texts(documents), "text")
+    packs = p.pack(p.texts(documents), "text", PACK_BYTES)
     buckets = p.bucket_count(packs)
     first = p.shared_keys(packs, lambda table: Stretches(table, length).anchors, buckets)
     shared = p.stored(first, "shared-anchors")
