@@ -97,13 +97,11 @@ def earliest(ids: np.ndarray, buffer: np.ndarray, starts: np.ndarray, length: in
     Most-significant-digit passes: each splits the groups that are still equal
     by their next eight bytes, and suffixes left alone in a group drop out.
     """
-    padded = np.concatenate([buffer, np.zeros(8, np.uint8)]).astype(np.uint64)
-    digit = padded[:-1] << np.uint64(8) | padded[1:]
-    digit = digit[:-2] << np.uint64(16) | digit[2:]
-    digit = digit[:-4] << np.uint64(32) | digit[4:]
+    # A view of the eight bytes from every position on, as one big-endian number.
+    digit = np.ndarray(len(buffer) + 1, ">u8", buffer.tobytes() + bytes(8), strides=(1,))
     least, live, group = ids.copy(), np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for offset in [*range(0, length - 7, 8), *([length - 8] if length % 8 and length > 8 else [])] or [0]:
-        d = digit[starts[live] + offset] >> np.uint64(8 * max(0, 8 - length))
+        d = digit[starts[live] + offset].astype(np.uint64) >> np.uint64(8 * max(0, 8 - length))
         order = np.lexsort((d, group))
         live, d, group = live[order], d[order], group[order]
         new = np.ones(len(live) + 1, bool)
@@ -173,11 +171,14 @@ def remove_shared_suffixes(documents: DataFrame, length: int = LENGTH) -> DataFr
         lengths = size[one] + length - 1
         windows = _ragged(np.cumsum(lengths) - lengths, size[one])
         least = earliest(np.repeat(ids[one], size[one]), buffer, windows, length)
-        # Back to every stretch sent: a bit for each of its windows that an earlier document has.
+        # Back to every stretch sent, some at a time: a bit for each of its windows that an earlier document has.
         at = (np.cumsum(size[one]) - size[one])[kind]
-        earlier = least[_ragged(at, size)] < np.repeat(ids, size)
-        bit = _ragged(np.zeros(len(size), np.int64), size).astype(np.uint32)
-        masks = np.add.reduceat(earlier.astype(np.uint32) << bit, np.cumsum(size) - size, dtype=np.uint32)
+        masks = np.zeros(len(size), np.uint32)
+        for k in range(0, len(size), 20_000):
+            some = slice(k, k + 20_000)
+            earlier = least[_ragged(at[some], size[some])] < np.repeat(ids[some], size[some])
+            bit = _ragged(np.zeros(len(size[some]), np.int64), size[some]).astype(np.uint32)
+            masks[some] = np.add.reduceat(earlier.astype(np.uint32) << bit, np.cumsum(size[some]) - size[some], dtype=np.uint32)
         parts = np.split(masks, np.cumsum([len(x) for x in sent])[:-1])
         return pa.table({"pack": table["pack"], "bucket": table["bucket"],
                          "reply": pa.array([x.tobytes() for x in parts], pa.binary())})
