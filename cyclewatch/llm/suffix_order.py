@@ -71,9 +71,11 @@ class Stretches:
             within = _ragged(np.zeros(len(run), np.int64), parts) * STRETCH
             start = np.repeat(at[head], parts) + within
             size = np.minimum(np.repeat(run, parts) - within, STRETCH)
-            order = np.argsort(anchor[start], kind="stable")
-            self.start, self.size = start[order], size[order]
-            self.anchor, self.doc = anchor[self.start], of[self.start]
+            # The least hashes are all small; mixed again, they fill all buckets alike.
+            anchor = rolling.mixed(anchor[start])
+            order = np.argsort(anchor, kind="stable")
+            self.start, self.size, self.anchor = start[order], size[order], anchor[order]
+            self.doc = of[self.start]
             self.content = hashes.between(self.start, self.start + self.size + length - 1)
         self.anchors, self.which, counts = np.unique(self.anchor, return_inverse=True, return_counts=True)
         self.local = counts > 1
