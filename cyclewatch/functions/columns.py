@@ -46,7 +46,7 @@ def ratio_change_pct(num: str | Column, den: str | Column) -> Column:
 def max_reference_line(ref_lines: str | Column) -> Column:
     """Largest number among pipe-separated tokens; a bad token counts as 0, no list gives 0."""
     tokens = F.split(F.coalesce(col(ref_lines), F.lit("")), r"\|")
-    values = F.transform(tokens, lambda t: F.coalesce(F.trim(t).try_cast("double"), F.lit(0.0)))
+    values = F.transform(tokens, lambda t: F.coalesce(plain_number(F.trim(t)), F.lit(0.0)))
     return F.coalesce(F.array_max(values), F.lit(0.0))
 
 

@@ -95,25 +95,6 @@ def series_config(catalog: DataFrame) -> DataFrame:
     return rows.unionByName(components).select(*CONFIG_COLUMNS)
 
 
-def attach_rows(df: DataFrame, small: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Pairs every row of ``df`` with every row of a small, size-checked configuration table.
-
-    The table is read once, checked against ``max_rows`` and embedded as a
-    literal array, so each partition of ``df`` expands it locally with no
-    shuffle and no cartesian join operator.
-    """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table exceeds {max_rows} rows; it is not a configuration table")
-    fields = small.schema.fields
-    structs = [
-        F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows
-    ]
-    if not structs:
-        return df.select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).where(F.lit(False))
-    return df.select(*df.columns, F.inline(F.array(*structs)))
-
-
 def dim_series(config: DataFrame, metadata: DataFrame, entities: DataFrame,
                keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Series dimension per entity: configuration rows overlaid with that entity's latest metadata.
@@ -121,7 +102,8 @@ def dim_series(config: DataFrame, metadata: DataFrame, entities: DataFrame,
     ``entities`` holds the distinct key values. Titles fall back to the id
     and frequencies to the catalog's.
     """
-    per_entity = attach_rows(entities.select(*keys).distinct(), config)
+    # Every entity has every configured series: this product is the result itself.
+    per_entity = entities.select(*keys).distinct().crossJoin(config)
     meta = metadata.select(
         *keys, "series_id", F.col("title").alias("_title"), "units", "units_short",
         F.col("frequency_short").alias("_freq_short"), "seasonal_adjustment_short", "observation_start",

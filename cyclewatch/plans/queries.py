@@ -39,9 +39,11 @@ def _pipe(spark: SparkSession, root: str) -> Pipeline:
 
 # ---- landing and staging ------------------------------------------------------
 
-def land_series_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Provenance manifest of every landing (the payload files are written by ``sources.landing``)."""
-    return fetch_ops.landing_manifests(Tables(spark, root).series_fetches, KEYS)
+def land_series_fetches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every landing's bodies and manifest to ``out``; returns the manifests."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.sources.landing import land_fetches
+    return land_fetches(Tables(spark, root).series_fetches, out or scratch_dir(spark, "landing"), KEYS)
 
 
 def reject_bad_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +66,11 @@ def stage_series_metadata(spark: SparkSession, root: str) -> DataFrame:
     return _pipe(spark, root).staged_metadata
 
 
-def land_price_downloads(spark: SparkSession, root: str) -> DataFrame:
-    """One observation payload per equity download, failures flagged."""
-    return price_ops.price_payloads(Tables(spark, root).price_bars, KEYS)
+def land_price_downloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes one observation payload per equity download to ``out``; returns them all, failures flagged."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.sources.landing import land_downloads
+    return land_downloads(Tables(spark, root).price_bars, out or scratch_dir(spark, "downloads"), KEYS)
 
 
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -341,12 +345,17 @@ def _run_stream(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _files(root: str, table: str) -> str:
+    """What a file stream reads of a table, be it one file or a folder of them."""
+    return f"{root.rstrip('/')}/{table}.parquet*"
+
+
 def stream_stage_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Staged observations kept current by a file stream over the fetch table."""
     from cyclewatch.session import scratch_dir
     from cyclewatch.streaming import staging
     target = out or scratch_dir(spark, "stream-observations")
-    _run_stream(staging.stream_stage_observations(spark, root, target, glob="series_fetches.parquet"))
+    _run_stream(staging.stream_stage_observations(spark, _files(root, "series_fetches"), target))
     return spark.read.parquet(f"{target}/staged_observations").select(*OBSERVATION_COLUMNS)
 
 
@@ -355,7 +364,7 @@ def stream_stage_prices(spark: SparkSession, root: str, out: str | None = None)
     from cyclewatch.session import scratch_dir
     from cyclewatch.streaming import staging
     target = out or scratch_dir(spark, "stream-prices")
-    _run_stream(staging.stream_stage_prices(spark, root, target, glob="price_bars.parquet"))
+    _run_stream(staging.stream_stage_prices(spark, _files(root, "price_bars"), target))
     return spark.read.parquet(f"{target}/staged_prices").select(
         "economy", "series_id", "observation_date", "value", "_ingested_at")
 
@@ -365,8 +374,7 @@ def stream_regime_refresh(spark: SparkSession, root: str, out: str | None = None
     from cyclewatch.session import scratch_dir
     from cyclewatch.streaming import staging
     target = out or scratch_dir(spark, "stream-regime")
-    _run_stream(staging.stream_regime_refresh(spark, root, root, target, fetch_glob="series_fetches.parquet",
-                                              bar_glob="price_bars.parquet"))
+    _run_stream(staging.stream_regime_refresh(spark, _files(root, "series_fetches"), _files(root, "price_bars"), target))
     return spark.read.parquet(f"{target}/regime").select(*staging.REGIME_STREAM_COLUMNS)
 
 

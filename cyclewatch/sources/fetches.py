@@ -57,29 +57,27 @@ META_SCHEMA = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
 
-LANDING_KEY: tuple[str, ...] = ("series_id", "ingested_at")
 
+def _document(body: Column, schema: T.StructType) -> Column:
+    """``body`` parsed as exactly one JSON object, else NULL.
+
+    The parser stops after the first document of a text. As a member of another
+    object, a body with anything after its document is an error.
+    """
+    members = T.StructType([f for f in schema.fields if f.name != CORRUPT])
+    outer = T.StructType([T.StructField("body", members), T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), outer, _JSON_OPTIONS)
+    return F.when(parsed[CORRUPT].isNull(), parsed["body"])
 
-def _landing_cols(keys: Sequence[str]) -> list[str]:
-    return [*keys, *LANDING_KEY]
 
+LANDING_KEY: tuple[str, ...] = ("series_id", "ingested_at")
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's parallelism when the scan yields fewer splits.
 
-    Response bodies compress very well, so a small Parquet file can hold a
-    large amount of JSON in a handful of row groups; parsing it in two or
-    three tasks would leave most cores idle. On a large input the scan
-    already has more splits than cores and this is a no-op.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        # Hashing on the fetch id is deterministic, so a retried task after a
-        # lost executor sees the same rows without sorting the bodies first.
-        return df.repartition(target, "fetch_id")
-    return df
+def _landing_cols(keys: Sequence[str]) -> list[str]:
+    return [*keys, *LANDING_KEY]
 
 
 def landing_winners(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
@@ -104,19 +102,23 @@ def parse_response(response: str | Column = "response", fields: Sequence[str] =
     ``invalid_json``, ``error_document`` or ``count_mismatch``).
     """
     body = F.col(response) if isinstance(response, str) else response
-    typed = F.from_json(body, response_schema(fields), _JSON_OPTIONS)
-    typed_ok = typed.isNotNull() & typed[CORRUPT].isNull()
+    typed = _document(body, response_schema(fields))
+    typed_ok = typed.isNotNull()
     # The loose view is parsed only for the rare bodies the typed view rejects.
-    loose = F.when(~typed_ok, F.from_json(body, LOOSE_RESPONSE_SCHEMA, _JSON_OPTIONS))
-    loose_ok = loose.isNotNull() & loose[CORRUPT].isNull()
-    object_ok = F.rtrim(body).endswith("}")
-    valid = object_ok & (typed_ok | (typed.isNotNull() & loose_ok))
-    obs_array = F.when(typed_ok, typed["observations"])
-    has_array = obs_array.isNotNull() | F.ltrim(F.coalesce(loose["observations"], F.lit(""))).startswith("[")
-    length = F.coalesce(F.size(obs_array), F.json_array_length(loose["observations"]))
+    loose = F.when(~typed_ok, _document(body, LOOSE_RESPONSE_SCHEMA))
+    valid = typed_ok | loose.isNotNull()
+    # There, each element is parsed alone, so that a stray one costs only itself.
+    element = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    elements = F.transform(F.from_json(loose["observations"], T.ArrayType(T.StringType())),
+                           lambda e: F.when(e.startswith("{"), F.from_json(e, element)))
+    obs_array = F.when(typed_ok, typed["observations"]).otherwise(elements)
+    has_array = F.when(typed_ok, typed["observations"].isNotNull()).otherwise(F.ltrim(F.coalesce(loose["observations"], F.lit(""))).startswith("["))
+    length = F.when(typed_ok, F.size(typed["observations"])).otherwise(F.json_array_length(loose["observations"]))
     count_text = F.when(typed_ok, typed["count"]).otherwise(loose["count"])
     count_num = count_text.try_cast("long")
-    error_doc = F.when(typed_ok, typed["error_code"]).otherwise(loose["error_code"]).isNotNull() | ~has_array
+    # An error code counts even if it is null; only bodies that mention one are looked at again.
+    has_error = F.when(body.contains('"error_code"'), F.array_contains(F.json_object_keys(body), "error_code")).otherwise(False)
+    error_doc = has_error | ~has_array
     reason = (
         F.when(body.isNull() | ~valid, F.lit("invalid_json"))
         .when(error_doc, F.lit("error_document"))
@@ -133,7 +135,7 @@ def parse_response(response: str | Column = "response", fields: Sequence[str] =
 
 def reject_bad_responses(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Rows whose response cannot be staged, one per ``fetch_id``, with the first reason that applies."""
-    raw = spread(fetches.select("fetch_id", *_landing_cols(keys), "response"))
+    raw = fetches.select("fetch_id", *_landing_cols(keys), "response")
     # Validity and reasons do not depend on the element fields, so the narrowest element is parsed.
     reason = parse_response("response", ("date",))["reason"]
     parsed = raw.select("fetch_id", *_landing_cols(keys), reason.alias("reason"))
@@ -161,12 +163,12 @@ def explode_observations(fetches: DataFrame, keys: Sequence[str] = ("economy",),
 
     Without the realtime fields in ``fields`` those columns are NULL.
     """
-    raw = spread(fetches.select(*_landing_cols(keys), "fetch_id", "response"))
+    raw = fetches.select(*_landing_cols(keys), "fetch_id", "response")
     parsed = raw.select(*_landing_cols(keys), "fetch_id", parse_response("response", fields).alias("p"))
     # The outer form keeps the optimizer from inferring a non-empty-array filter,
     # which would evaluate the parse once more inside the scan's filter.
     rows = parsed.select(*_landing_cols(keys), "fetch_id", F.posexplode_outer("p.observations").alias("pos", "o"))
-    rows = rows.where(F.col("pos").isNotNull())
+    rows = rows.where(F.col("pos").isNotNull() & F.col("o").isNotNull())
 
     def date_field(name: str) -> Column:
         return try_date(f"o.{name}") if name in fields else F.lit(None).cast("date")
@@ -246,11 +248,11 @@ def stage_series_metadata(fetches: DataFrame, keys: Sequence[str] = ("economy",)
     Metadata documents are parsed where they are read; only the parsed
     entries, not the bodies, meet the winners list.
     """
-    meta = F.from_json("series_meta", META_SCHEMA, _JSON_OPTIONS)
+    meta = _document(F.col("series_meta"), META_SCHEMA)
     parsed = fetches.select(*keys, "ingested_at", "fetch_id", meta.alias("m"))
     entries = parsed.select(
         *keys, "ingested_at", "fetch_id",
-        F.posexplode_outer(F.when(F.col(f"m.{CORRUPT}").isNull(), F.col("m.seriess"))).alias("pos", "e"),
+        F.posexplode_outer("m.seriess").alias("pos", "e"),
     ).where(F.col("e.id").isNotNull())
     entries = entries.join(landing_winners(fetches, keys).select("fetch_id"), "fetch_id", "left_semi")
     order = ordering_key("ingested_at", "pos")
@@ -279,11 +281,14 @@ def landing_manifests(fetches: DataFrame, keys: Sequence[str] = ("economy",)) ->
     metadata fields are computed where the rows are read, so only the narrow
     records meet the winners list and no body is shuffled.
     """
-    meta = F.from_json("series_meta", META_SCHEMA, _JSON_OPTIONS)
-    first = F.when(meta.isNotNull() & meta[CORRUPT].isNull(), meta["seriess"][0])
+    meta = _document(F.col("series_meta"), META_SCHEMA)
+    first = meta["seriess"][0]
     params = F.filter("request_params", lambda p: p["name"].isNotNull() & (p["name"] != F.lit("api_key")))
-    raw = spread(fetches.select(*_landing_cols(keys), "fetch_id", "retrieved_at", "request_params", "response",
-                                "series_meta"))
+    names = F.transform(params, lambda p: p["name"])
+    # A map has one value per name: the first.
+    params = F.filter(params, lambda p, i: F.array_position(names, p["name"]) == i + 1)
+    raw = fetches.select(*_landing_cols(keys), "fetch_id", "retrieved_at", "request_params", "response",
+                         "series_meta")
     records = raw.select(
         "fetch_id",
         *keys,

@@ -18,7 +18,8 @@ DOWNLOAD_KEY: tuple[str, ...] = ("series_id", "downloaded_at")
 def six_decimals(close: str | Column) -> Column:
     """Close written with exactly six decimals."""
     c = F.col(close) if isinstance(close, str) else close
-    return F.format_string("%.6f", c)
+    # This format rounds the stored binary value; "%.6f" rounds its shortest decimal form.
+    return F.call_function("format_number", c, F.lit("0.000000"))
 
 
 def usable_bars(bars: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = (),
@@ -18,7 +19,21 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], ord
     the range bounds are sampled from the data.
     """
     ranged = df.repartitionByRange(*partition_by, *order_by).sortWithinPartitions(*partition_by, *order_by)
-    writer = ranged.write.mode("overwrite").partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # Stated either way, so that a full rewrite drops values that the data no longer has.
+    (ranged.write.mode("overwrite").partitionBy(*partition_by)
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_by: Sequence[str] = ("economy",)) -> DataFrame:
+    """Reads a table back with its partition columns as text and first.
+
+    Spark infers their types from folder names, which would turn ``01`` into a
+    number, and puts them last. Tables without such folders are read as they are.
+    """
+    found = spark.read.parquet(path)
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in partition_by else f.dataType)
+                           for f in found.schema.fields])
+    table = spark.read.schema(schema).parquet(path)
+    if found.columns[-len(partition_by):] != list(partition_by):
+        return table
+    return table.select(*partition_by, *[c for c in table.columns if c not in partition_by])

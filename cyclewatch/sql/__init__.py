@@ -3,9 +3,9 @@
 Each ``.sql`` file is one SELECT over the input tables, or over the results
 of other files, named by the relation it computes. ``compose`` inlines the
 files a statement depends on as common table expressions, so each statement
-runs alone against views named like the input tables. The statements use
-different formulations from the Spark code (QUALIFY, self-joins on month
-offsets, a recursive walk) and serve as independent checks of it.
+runs alone against views named like the input tables. The statements are
+formulated apart from the Spark code and serve as independent checks of it.
+Some start from a mart (``GIVEN``), which has to be a view as well.
 """
 
 from __future__ import annotations
@@ -35,23 +35,12 @@ READS: dict[str, tuple[str, ...]] = {
     "fct_observations": ("stage_observations", "derive_series"),
     "resample_monthly": ("stage_observations",),
     "complete_curve_days": ("stage_observations",),
-    "yield_curve": ("complete_curve_days", "stage_observations"),
     "curve_history": ("complete_curve_days", "stage_observations"),
-    "monthly_panel": ("stage_observations", "stage_prices"),
-    "panel_changes": ("monthly_panel",),
-    "regime_core": ("monthly_panel", "panel_changes"),
-    "fct_regime": ("regime_core",),
     "regime_summary": ("fct_regime",),
-    "season_labels": ("regime_core",),
-    "phase_labels": ("regime_core",),
-    "signal_flags": ("regime_core",),
-    "stance_walk": ("regime_core",),
     "regime_flags_long": ("fct_regime",),
     "indicator_monitor": ("fct_regime", "regime_flags_long"),
     "monitor_scope_ranges": ("indicator_monitor",),
-    "monitor_caps": ("monitor_scope_ranges",),
     "latest_indicator_readings": ("indicator_monitor",),
-    "stance_episodes": ("fct_regime",),
     "episode_stats": ("stance_episodes",),
     "regime_runs": ("fct_regime",),
     "regime_breadth": ("fct_regime",),
@@ -65,10 +54,14 @@ READS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Marts that statements read as they are.
+GIVEN = ("fct_regime", "stance_episodes")
+
+
 def _ordered(name: str, seen: list[str]) -> list[str]:
     for dep in READS.get(name, ()):
         _ordered(dep, seen)
-    if name not in seen:
+    if name not in seen and name not in GIVEN:
         seen.append(name)
     return seen
 
