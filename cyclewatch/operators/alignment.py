@@ -27,26 +27,20 @@ def observation_calendar(observations: DataFrame, ids: Sequence[str] = P.DERIVED
 
 
 def asof_align(observations: DataFrame, ids: Sequence[str] = P.DERIVED_INPUTS,
-               keys: Sequence[str] = ("economy",), prefilter: bool = True) -> DataFrame:
+               keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Each calendar date with every listed series' latest non-NULL value on or before it.
 
     The calendar is the union of the listed series' non-NULL dates, so the
     pivot below produces exactly one row per calendar date; the running
     ``last`` then carries each series forward without an age limit.
-
-    With ``prefilter`` the series filter reaches the scan. Without it the
-    series are picked after the daily pivot, so a caller that also reads
-    every staged row shares one staging computation with this branch.
+    The series filter comes first, so it reaches the scan.
     """
     ids = list(ids)
     sid = F.col("series_id")
-    known = F.col("value").isNotNull()
-    rows = observations.where(sid.isin(ids) & known) if prefilter else observations
+    rows = observations.where(sid.isin(ids) & F.col("value").isNotNull())
     on_day = rows.groupBy(*keys, "observation_date").agg(
-        *[F.max(F.when((sid == s) & known, F.col("value"))).alias(s) for s in ids]
+        *[F.max(F.when(sid == s, F.col("value"))).alias(s) for s in ids]
     )
-    if not prefilter:
-        on_day = on_day.where(F.coalesce(*[F.col(s) for s in ids]).isNotNull())
     w = Window.partitionBy(*keys).orderBy("observation_date").rowsBetween(Window.unboundedPreceding, 0)
     return on_day.select(*keys, "observation_date", *[F.last(s, ignorenulls=True).over(w).alias(s) for s in ids])
 
@@ -78,24 +72,29 @@ def resample_monthly(observations: DataFrame, keys: Sequence[str] = ("economy",)
     )
 
 
-def fct_observations(observations: DataFrame, derived: DataFrame, history_start,
-                     recession_id: str = P.RECESSION_SERIES, keys: Sequence[str] = ("economy",)) -> DataFrame:
+def recession_months(observations: DataFrame, recession_id: str = P.RECESSION_SERIES,
+                     keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """Months whose first day has a recession indicator of 1, one row per (keys, month)."""
+    day = F.col("observation_date")
+    marks = observations.where((F.col("series_id") == recession_id) & (F.col("value") == 1)
+                               & (day == F.trunc(day, "month")))
+    return marks.select(*keys, day.alias("month")).distinct()
+
+
+def fct_observations(observations: DataFrame, derived: DataFrame, recessions: DataFrame, history_start,
+                     keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Observation fact: non-NULL staged values plus derived rows, tagged.
 
-    ``is_recession`` is true when the recession indicator dated the first day
-    of the observation's month equals 1. It is looked up with a window over
-    (keys, month) instead of a join, so the fact needs a single exchange and
-    drops no row.
+    ``recessions`` holds the (keys, month) in recession, each once. The
+    planner broadcasts it while it is small, and then the observations are
+    not moved for the flag; no row is dropped.
     """
     cols = [*keys, "series_id", "observation_date", "value"]
     rows = observations.where(F.col("value").isNotNull()).select(*cols).unionByName(derived.select(*cols))
     rows = rows.withColumn("month", F.trunc("observation_date", "month"))
-    marker = F.when(
-        (F.col("series_id") == recession_id) & (F.col("observation_date") == F.col("month")), F.col("value") == 1
-    )
-    in_month = Window.partitionBy(*keys, "month")
-    return rows.select(
+    tagged = rows.join(recessions.withColumn("_in", F.lit(True)), [*keys, "month"], "left")
+    return tagged.select(
         *cols,
-        F.coalesce(F.max(marker).over(in_month), F.lit(False)).alias("is_recession"),
+        F.coalesce("_in", F.lit(False)).alias("is_recession"),
         (F.col("observation_date") >= F.lit(history_start).cast("date")).alias("in_display_window"),
     )

@@ -166,17 +166,17 @@ def approx_monitor_caps(scoped: DataFrame, params: RegimeParams = RegimeParams()
     reference lines stay exact.
     """
     group = [*keys, *CAP_GROUP]
-    sized = scoped.select(*group, "value", "ref_lines", F.count("value").over(Window.partitionBy(*group)).alias("_n"))
-    small = monitor_caps(sized.where(F.col("_n") <= exact_limit), params, keys)
-    large = sized.where(F.col("_n") > exact_limit)
-    med = F.percentile_approx("value", 0.5, accuracy).over(Window.partitionBy(*group))
-    large = large.select(*group, "value", "ref_lines", med.alias("med"))
-    agg = large.groupBy(*group).agg(
-        F.first("med").alias("med"),
-        F.percentile_approx(F.abs(F.col("value") - F.col("med")), 0.5, accuracy).alias("mad"),
-        F.max("value").alias("observed_max"),
-        F.max(max_reference_line(F.col("ref_lines"))).alias("max_ref"),
+    groups = scoped.groupBy(*group).agg(
+        F.count("value").alias("_n"), F.percentile_approx("value", 0.5, accuracy).alias("med"),
+        F.max("value").alias("observed_max"), F.max(max_reference_line(F.col("ref_lines"))).alias("max_ref"),
     )
+    few = groups.where(F.col("_n") <= exact_limit).select(*group)
+    small = monitor_caps(scoped.join(few, group, "left_semi"), params, keys)
+    # Both medians are sketches that merge, so no task holds a whole group.
+    many = groups.where(F.col("_n") > exact_limit).drop("_n")
+    summary = ["med", "observed_max", "max_ref"]
+    agg = scoped.select(*group, "value").join(many, group).groupBy(*group, *summary).agg(
+        F.percentile_approx(F.abs(F.col("value") - F.col("med")), 0.5, accuracy).alias("mad"))
     return small.unionByName(finish_caps(agg, params, group))
 
 

@@ -127,8 +127,12 @@ def monthly_panel(observations: DataFrame, prices: DataFrame, params: RegimePara
     the previous month, so the spine starts one month early internally to
     pick up the reading from just before ``panel_start``.
     """
-    obs_m = monthly_observations(observations, keys)
-    spx_m = monthly_equity(prices, keys)
+    return panel_of_months(monthly_observations(observations, keys), monthly_equity(prices, keys), params, keys)
+
+
+def panel_of_months(obs_m: DataFrame, spx_m: DataFrame, params: RegimeParams = RegimeParams(),
+                    keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """The monthly panel from already aggregated observations and equity closes."""
     monthly = obs_m.join(spx_m, [*keys, "month"], "full").withColumn(
         "_ends", F.coalesce(F.col("has_end"), F.lit(False)) | F.col("spx").isNotNull()
     )

@@ -25,6 +25,7 @@ from cyclewatch.params import RegimeParams
 from cyclewatch.sources import fetches as fetch_ops
 from cyclewatch.sources import prices as price_ops
 from cyclewatch.sources.tables import Tables
+from cyclewatch.sources.writers import stored
 
 
 class Pipeline:
@@ -137,11 +138,11 @@ class Pipeline:
 
     @cached_property
     def fct_observations(self) -> DataFrame:
-        # The derived branch picks its inputs after staging, so both branches share one staging.
-        aligned = align_ops.asof_align(self.staged_observations, P.DERIVED_INPUTS, self.keys, prefilter=False)
-        derived = align_ops.derive_series(aligned, P.DERIVED_FORMULAS, self.keys)
-        return align_ops.fct_observations(self.staged_observations, derived,
-                                          self.params.history_start, P.RECESSION_SERIES, self.keys)
+        # Stored, so that the join with every observation is planned from the months' measured size.
+        recessions = stored(align_ops.recession_months(self.staged_observations, P.RECESSION_SERIES, self.keys),
+                            "recession-months")
+        return align_ops.fct_observations(self.staged_observations, self.derived_observations, recessions,
+                                          self.params.history_start, self.keys)
 
     # ---- catalog --------------------------------------------------------------
     @cached_property
@@ -175,9 +176,17 @@ class Pipeline:
     def stance_episodes(self) -> DataFrame:
         return episode_ops.stance_episodes(self.regime, "reduce", self.keys)
 
+    @cached_property
+    def curve_observations(self) -> DataFrame:
+        """Staged rows of the tenor series only, picked before any body is parsed."""
+        ids = self._need("tenors").select("series_id")
+        if "observations" in self.staged:
+            return self.staged["observations"].join(ids, "series_id", "left_semi")
+        return fetch_ops.stage_observations(self.fetches.join(ids, "series_id", "left_semi"), self.keys)
+
     @cached_property
     def yield_curve(self) -> DataFrame:
-        return curve_ops.yield_curve(self.staged_observations, self._need("tenors"), self.keys)
+        return curve_ops.yield_curve(self.curve_observations, self._need("tenors"), self.keys)
 
     MART_ATTRIBUTES = {
         "dim_series": "dim_series",
@@ -197,33 +206,31 @@ class Pipeline:
         """The seven published marts by name."""
         return {name: self.mart(name) for name in self.MART_ATTRIBUTES}
 
-    def with_materialized_staging(self) -> Pipeline:
-        """A pipeline whose staged tables are checkpointed once to the shared checkpoint folder.
+    def stored(self) -> Pipeline:
+        """A pipeline whose staged tables and marts are written once to the shared checkpoint folder.
 
-        Jobs that build several marts then parse the raw bodies a single time
-        instead of once per mart, and the marts' lineage starts at the
-        checkpoint.
+        Jobs that read several marts, or one mart more than once, then parse
+        the raw bodies a single time.
         """
-        from cyclewatch.session import checkpoint_root
-
-        checkpoint_root(self.staged_observations.sparkSession)
-        staged = {
-            "observations": self.staged_observations.checkpoint(eager=True),
-            "prices": self.staged_prices.checkpoint(eager=True),
-            "metadata": self.staged_metadata.checkpoint(eager=True),
-            "rejected": self.rejected.checkpoint(eager=True),
-        }
-        materialized = Pipeline(self.fetches, self.bars, catalog=self.catalog, rules=self.rules, labels=self.labels,
-                                tenors=self.tenors, expectations=self.expectations, params=self.params,
-                                keys=self.keys, staged=staged)
-        # The regime feeds four marts and the checks; build it once.
-        materialized.use_regime(materialized.regime.checkpoint(eager=True))
-        return materialized
+        staged = {"observations": stored(self.staged_observations, "observations"),
+                  "prices": stored(self.staged_prices, "prices"),
+                  "metadata": stored(self.staged_metadata, "metadata")}
+        written = Pipeline(self.fetches, self.bars, catalog=self.catalog, rules=self.rules, labels=self.labels,
+                           tenors=self.tenors, expectations=self.expectations, params=self.params,
+                           keys=self.keys, staged=staged)
+        # The regime comes first, since four other marts are built from it.
+        for attribute in sorted(self.MART_ATTRIBUTES.values(), key=lambda name: name != "regime"):
+            written.__dict__[attribute] = stored(getattr(written, attribute), attribute.replace("_", "-"))
+        return written
 
     def use_regime(self, regime: DataFrame) -> None:
-        """Serve the regime mart from an already built table (written or checkpointed)."""
+        """Serve the regime mart from an already written table."""
         self.__dict__["regime"] = regime
 
+    def use_panel(self, panel: DataFrame) -> None:
+        """Serve the monthly panel from an already written table."""
+        self.__dict__["monthly_panel"] = panel
+
     def _need(self, name: str) -> DataFrame:
         df = getattr(self, name)
         if df is None:

@@ -33,8 +33,8 @@ OBSERVATION_COLUMNS = ["economy", "series_id", "observation_date", "value", "rea
                        "_ingested_at"]
 
 
-def _pipe(spark: SparkSession, root: str) -> Pipeline:
-    return Pipeline.from_tables(spark, root)
+def _pipe(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> Pipeline:
+    return Pipeline.from_tables(spark, root, params or P.RegimeParams())
 
 
 # ---- landing and staging ------------------------------------------------------
@@ -108,49 +108,49 @@ def build_dim_series(spark: SparkSession, root: str) -> DataFrame:
     return _pipe(spark, root).dim_series
 
 
-def build_fct_observations(spark: SparkSession, root: str) -> DataFrame:
+def build_fct_observations(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Observation fact with derived series and recession tags."""
-    return _pipe(spark, root).fct_observations
+    return _pipe(spark, root, params).fct_observations
 
 
 # ---- panel and regime -----------------------------------------------------------
 
-def build_monthly_panel(spark: SparkSession, root: str) -> DataFrame:
+def build_monthly_panel(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Gap-free monthly panel per economy."""
-    return _pipe(spark, root).monthly_panel
+    return _pipe(spark, root, params).monthly_panel
 
 
-def panel_changes(spark: SparkSession, root: str) -> DataFrame:
+def panel_changes(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Derived panel columns the regime rules read."""
     from cyclewatch.operators.panel import CHANGE_COLUMNS
-    return _pipe(spark, root).panel_changes.select(*KEYS, "month", *CHANGE_COLUMNS)
+    return _pipe(spark, root, params).panel_changes.select(*KEYS, "month", *CHANGE_COLUMNS)
 
 
-def season_labels(spark: SparkSession, root: str) -> DataFrame:
+def season_labels(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Monetary-cycle season per economy and month."""
-    return _pipe(spark, root).regime_core.select(*KEYS, "month", "d6_ff", "d6_10", "lvl", "slp", "season",
+    return _pipe(spark, root, params).regime_core.select(*KEYS, "month", "d6_ff", "d6_10", "lvl", "slp", "season",
                                                  "season_carried")
 
 
-def phase_labels(spark: SparkSession, root: str) -> DataFrame:
+def phase_labels(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Credit-cycle phase per economy and month."""
-    return _pipe(spark, root).regime_core.select(*KEYS, "month", "eq6", "dsp6", "phase_reading", "phase")
+    return _pipe(spark, root, params).regime_core.select(*KEYS, "month", "eq6", "dsp6", "phase_reading", "phase")
 
 
-def signal_flags(spark: SparkSession, root: str) -> DataFrame:
+def signal_flags(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Eleven unmasked flags and the per-stage counts."""
     from cyclewatch.operators.regime import FLAG_COLUMNS
-    return _pipe(spark, root).regime_core.select(*KEYS, "month", *FLAG_COLUMNS, "n_s", "n_t", "n_h")
+    return _pipe(spark, root, params).regime_core.select(*KEYS, "month", *FLAG_COLUMNS, "n_s", "n_t", "n_h")
 
 
-def stance_walk(spark: SparkSession, root: str) -> DataFrame:
+def stance_walk(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Portfolio stance per economy and month."""
-    return _pipe(spark, root).regime_core.select(*KEYS, "month", "s24", "trigger", "stance")
+    return _pipe(spark, root, params).regime_core.select(*KEYS, "month", "s24", "trigger", "stance")
 
 
-def build_fct_regime(spark: SparkSession, root: str) -> DataFrame:
+def build_fct_regime(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Regime mart."""
-    return _pipe(spark, root).regime
+    return _pipe(spark, root, params).regime
 
 
 def regime_flags_long(spark: SparkSession, root: str) -> DataFrame:
@@ -160,24 +160,24 @@ def regime_flags_long(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- monitor, caps, episodes, curve -------------------------------------------------
 
-def build_indicator_monitor(spark: SparkSession, root: str) -> DataFrame:
+def build_indicator_monitor(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Long indicator monitor."""
-    return _pipe(spark, root).indicator_monitor
+    return _pipe(spark, root, params).indicator_monitor
 
 
-def monitor_scope_ranges(spark: SparkSession, root: str) -> DataFrame:
+def monitor_scope_ranges(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Clipped monitor rows copied into their display ranges."""
-    return _pipe(spark, root).scope_ranges
+    return _pipe(spark, root, params).scope_ranges
 
 
-def build_monitor_caps(spark: SparkSession, root: str) -> DataFrame:
+def build_monitor_caps(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Axis caps per economy, range and clipped indicator."""
-    return _pipe(spark, root).monitor_caps
+    return _pipe(spark, root, params).monitor_caps
 
 
-def approx_monitor_caps(spark: SparkSession, root: str) -> DataFrame:
+def approx_monitor_caps(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Axis caps from approximate medians for large monitors."""
-    p = _pipe(spark, root)
+    p = _pipe(spark, root, params)
     return monitor_ops.approx_monitor_caps(p.scope_ranges, p.params, KEYS)
 
 
@@ -191,9 +191,9 @@ def latest_indicator_readings(spark: SparkSession, root: str) -> DataFrame:
     return monitor_ops.latest_readings(_pipe(spark, root).indicator_monitor, KEYS)
 
 
-def build_stance_episodes(spark: SparkSession, root: str) -> DataFrame:
+def build_stance_episodes(spark: SparkSession, root: str, params: P.RegimeParams | None = None) -> DataFrame:
     """Defensive episodes per economy."""
-    return _pipe(spark, root).stance_episodes
+    return _pipe(spark, root, params).stance_episodes
 
 
 def episode_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +214,7 @@ def regime_breadth(spark: SparkSession, root: str) -> DataFrame:
 def complete_curve_days(spark: SparkSession, root: str) -> DataFrame:
     """Days on which every curve tenor has a value."""
     p = _pipe(spark, root)
-    return curve_ops.complete_curve_days(p.staged_observations, p.tenors, KEYS)
+    return curve_ops.complete_curve_days(p.curve_observations, p.tenors, KEYS)
 
 
 def build_yield_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -224,14 +224,14 @@ def build_yield_curve(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- alignment and audits ----------------------------------------------------------
 
-def observation_calendar(spark: SparkSession, root: str) -> DataFrame:
+def observation_calendar(spark: SparkSession, root: str, ids=P.DERIVED_INPUTS) -> DataFrame:
     """Dates on which any derived-series input has a value."""
-    return align_ops.observation_calendar(_pipe(spark, root).staged_observations, P.DERIVED_INPUTS, KEYS)
+    return align_ops.observation_calendar(_pipe(spark, root).staged_observations, ids, KEYS)
 
 
-def asof_align(spark: SparkSession, root: str) -> DataFrame:
+def asof_align(spark: SparkSession, root: str, ids=P.DERIVED_INPUTS) -> DataFrame:
     """Derived-series inputs aligned backward on their shared calendar."""
-    return align_ops.asof_align(_pipe(spark, root).staged_observations, P.DERIVED_INPUTS, KEYS)
+    return align_ops.asof_align(_pipe(spark, root).staged_observations, ids, KEYS)
 
 
 def derive_series(spark: SparkSession, root: str) -> DataFrame:
@@ -305,31 +305,37 @@ def check_cap_floor(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- publication, replay and streams ---------------------------------------------------
 
-def export_marts(spark: SparkSession, root: str, out: str | None = None, names=None) -> DataFrame:
-    """Writes the requested marts as CSV folders and reports rows written per mart."""
+def export_marts(spark: SparkSession, root: str, out: str | None = None, names=None, today=DEFAULT_DAY) -> DataFrame:
+    """Writes the requested marts as CSV folders, once every check passes, and reports rows written per mart.
+
+    A violation raises ``plans.gate.DataCheckError`` and nothing is written.
+    """
+    from cyclewatch.plans import gate
     from cyclewatch.session import scratch_dir
     from cyclewatch.sources.export import export_marts as write_marts
-    target = out or scratch_dir(spark, "export")
-    return write_marts(spark, _pipe(spark, root).with_materialized_staging().marts(), target, names)
+    from cyclewatch.sources.export import requested_marts
+    requested = requested_marts(names)
+    p = _pipe(spark, root).stored()
+    gate.enforce(gate.check_pipeline(spark, p, today))
+    return write_marts(spark, p.marts(), out or scratch_dir(spark, "export"), requested)
 
 
 def run_data_checks(spark: SparkSession, root: str, today=DEFAULT_DAY) -> DataFrame:
-    """Violation count of every publication check (``plans.gate.enforce`` fails the job on errors)."""
+    """Violation count of every publication check; any error-level violation fails the job."""
     from cyclewatch.plans import gate
-    p = _pipe(spark, root).with_materialized_staging()
-    suite = gate.check_suite(p.marts(), staged_observations=p.staged_observations, series_config=p.series_config,
-                             labels=p.labels, expectations=p.expectations, today=today, keys=KEYS)
-    return gate.run_data_checks(spark, suite)
+    report = gate.check_pipeline(spark, _pipe(spark, root).stored(), today)
+    return spark.createDataFrame(gate.enforce(report), report.schema)
 
 
-def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def refresh_all(spark: SparkSession, root: str, out: str | None = None, landed: str | None = None) -> DataFrame:
     """Stage, build, check and export everything into ``out``; resumable.
 
-    Returns the step report; a failed check is reported and blocks the export.
+    With ``landed``, fetches come from the folder that ``land_series_fetches``
+    wrote. Returns the step report; a failed check is reported and blocks the export.
     """
     from cyclewatch.plans.refresh import refresh_all as run_refresh
     from cyclewatch.session import scratch_dir
-    return run_refresh(spark, root, out or scratch_dir(spark, "refresh"), fail_on_violation=False)
+    return run_refresh(spark, root, out or scratch_dir(spark, "refresh"), fail_on_violation=False, landed=landed)
 
 
 def stance_by_vintage(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +362,7 @@ def stream_stage_observations(spark: SparkSession, root: str, out: str | None =
     from cyclewatch.streaming import staging
     target = out or scratch_dir(spark, "stream-observations")
     _run_stream(staging.stream_stage_observations(spark, _files(root, "series_fetches"), target))
-    return spark.read.parquet(f"{target}/staged_observations").select(*OBSERVATION_COLUMNS)
+    return staging.staged_observations(spark, target).select(*OBSERVATION_COLUMNS)
 
 
 def stream_stage_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -365,8 +371,7 @@ def stream_stage_prices(spark: SparkSession, root: str, out: str | None = None)
     from cyclewatch.streaming import staging
     target = out or scratch_dir(spark, "stream-prices")
     _run_stream(staging.stream_stage_prices(spark, _files(root, "price_bars"), target))
-    return spark.read.parquet(f"{target}/staged_prices").select(
-        "economy", "series_id", "observation_date", "value", "_ingested_at")
+    return staging.staged_prices(spark, target)
 
 
 def stream_regime_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -375,7 +380,7 @@ def stream_regime_refresh(spark: SparkSession, root: str, out: str | None = None
     from cyclewatch.streaming import staging
     target = out or scratch_dir(spark, "stream-regime")
     _run_stream(staging.stream_regime_refresh(spark, _files(root, "series_fetches"), _files(root, "price_bars"), target))
-    return spark.read.parquet(f"{target}/regime").select(*staging.REGIME_STREAM_COLUMNS)
+    return staging.regime(spark, target)
 
 
 def revision_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -386,4 +391,4 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
 def curve_history(spark: SparkSession, root: str) -> DataFrame:
     """Level, slopes and butterfly of the yield curve on every complete day per economy."""
     p = _pipe(spark, root)
-    return curve_ops.curve_history(p.staged_observations, p.tenors, KEYS)
+    return curve_ops.curve_history(p.curve_observations, p.tenors, KEYS)

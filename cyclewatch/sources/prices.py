@@ -78,14 +78,16 @@ def price_payloads(bars: DataFrame, keys: Sequence[str] = ("economy",)) -> DataF
     )
 
 
-def stage_prices(bars: DataFrame, keys: Sequence[str] = ("economy",), by_month: bool = False) -> DataFrame:
+def stage_prices(bars: DataFrame, keys: Sequence[str] = ("economy",), by_month: bool = False,
+                 with_order: bool = False) -> DataFrame:
     """Latest close per (keys, series_id, observation_date) across downloads.
 
     The newest download that has a usable close for the date wins; the value
     is the six-decimal text read back as DOUBLE. One hash aggregate keyed by
     date, so no single download or series lands in one task. With
     ``by_month`` the bars are hash-partitioned by (keys, month) first and the
-    month is kept, so monthly aggregates downstream need no exchange.
+    month is kept, so monthly aggregates downstream need no exchange. With
+    ``with_order`` the winning bar's rank is kept as ``_order``, for merging results.
     """
     usable = usable_bars(bars).withColumn("_order", _day_order("downloaded_at", "ts"))
     grouping = [*keys, "series_id", "observation_date"]
@@ -102,4 +104,5 @@ def stage_prices(bars: DataFrame, keys: Sequence[str] = ("economy",), by_month:
         "observation_date",
         six_decimals("close").cast("double").alias("value"),
         F.date_from_unix_date(F.shiftright("_order", 37).cast("int")).alias("_ingested_at"),
+        *(["_order"] if with_order else []),
     )

@@ -7,6 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cyclewatch.session import scratch_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and reads it from there.
+
+    Unlike a checkpoint, the table keeps column pruning and filter pushdown,
+    and the planner knows its measured size.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = (),
                       dynamic: bool = False) -> None:
