@@ -33,11 +33,6 @@ def try_date(text: str | Column) -> Column:
     return _try_cast(col(text), "date")
 
 
-def month_start(date: str | Column) -> Column:
-    """First day of the date's month, as DATE."""
-    return F.trunc(col(date), "month")
-
-
 def ratio_change_pct(num: str | Column, den: str | Column) -> Column:
     """``(num / den - 1) * 100``; NULL on a NULL operand or a zero divisor."""
     return (F.try_divide(col(num), col(den)) - F.lit(1.0)) * F.lit(100.0)

@@ -77,18 +77,6 @@ def monthly_equity(prices: DataFrame, keys: Sequence[str] = ("economy",), series
     return px.groupBy(*keys, "month").agg(_latest_non_null(F.col("value")).alias("spx"))
 
 
-def month_spine(ends: DataFrame, keys: Sequence[str], start, lead_months: int = 0) -> DataFrame:
-    """Every month from ``start`` (minus ``lead_months``) through each entity's ``end_month``.
-
-    Entities whose end lies before ``start`` get no rows.
-    """
-    first = F.add_months(F.lit(start).cast("date"), -lead_months)
-    valid = ends.where(F.col("end_month") >= F.lit(start).cast("date"))
-    return valid.select(
-        *keys, F.explode(F.sequence(first, F.col("end_month"), F.expr("interval 1 month"))).alias("month")
-    )
-
-
 MONTHLY_VALUES: tuple[str, ...] = (
     "ff", "ff_bd", "y2", "y10", "baa", "claims", "usd", "sahm", "rec", "lr_raw", "sloos_own", "spx",
 )

@@ -43,22 +43,17 @@ def season_reading(d6_ff: Column, d6_10: Column, gate: float) -> Column:
     )
 
 
-def season_labels(changes: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
-    """Season per month, held through quiet months; ``season_carried`` marks held months."""
+def with_season(changes: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """Adds the season, held through quiet months; ``season_carried`` marks held months."""
     w_all = month_window(keys).rowsBetween(Window.unboundedPreceding, 0)
-    reading = season_reading(F.col("d6_ff"), F.col("d6_10"), params.season_gate)
-    out = changes.select(
-        *keys, "month", "d6_ff", "d6_10",
+    df = changes.select(
+        "*",
         ((F.col("d6_ff") + F.col("d6_10")) / F.lit(2.0)).alias("lvl"),
         (F.col("d6_10") - F.col("d6_ff")).alias("slp"),
-        reading.alias("_reading"),
-    )
-    season = F.last("_reading", ignorenulls=True).over(w_all)
-    return out.select(
-        *keys, "month", "d6_ff", "d6_10", "lvl", "slp",
-        season.alias("season"),
-        (F.col("_reading").isNull() & season.isNotNull()).alias("season_carried"),
-    )
+        season_reading(F.col("d6_ff"), F.col("d6_10"), params.season_gate).alias("_reading"),
+    ).withColumn("season", F.last("_reading", ignorenulls=True).over(w_all))
+    carried = F.col("_reading").isNull() & F.col("season").isNotNull()
+    return df.withColumn("season_carried", carried).drop("_reading")
 
 
 def phase_reading(eq6: Column, dsp6: Column) -> Column:
@@ -91,13 +86,6 @@ def confirm_label(df: DataFrame, reading: str, n: int, keys: Sequence[str], out:
     ).drop("_confirmed")
 
 
-def phase_labels(changes: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
-    """Credit-cycle phase per month, confirmed by ``phase_confirm`` agreeing readings."""
-    base = changes.select(*keys, "month", "eq6", "dsp6",
-                          phase_reading(F.col("eq6"), F.col("dsp6")).alias("phase_reading"))
-    return confirm_label(base, "phase_reading", params.phase_confirm, keys, "phase")
-
-
 def flag_columns(params: RegimeParams = RegimeParams()) -> list[Column]:
     """The eleven threshold flags. S2 and S3 stay NULL on a missing operand; the rest are false."""
     def off_if_null(c: Column) -> Column:
@@ -144,7 +132,7 @@ def with_memory_trigger(df: DataFrame, params: RegimeParams = RegimeParams(), ke
     out = df.withColumn("s24", s24)
     trigger = (F.col("n_t") >= params.breakdown_min) & (F.col("s24") >= params.vulnerability_min)
     if params.require_t1:
-        trigger = trigger & F.col("f_t1")
+        trigger = trigger & F.coalesce("f_t1", F.lit(False))
     return out.withColumn("trigger", trigger)
 
 
@@ -185,36 +173,18 @@ def stance_walk(df: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequ
 
 def regime_core(changes: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Panel plus changes -> season, phase, flags, memory, trigger and stance (unmasked flags)."""
-    w = month_window(keys)
-    w_all = w.rowsBetween(Window.unboundedPreceding, 0)
-    reading = season_reading(F.col("d6_ff"), F.col("d6_10"), params.season_gate)
-    df = changes.select(
-        "*",
-        ((F.col("d6_ff") + F.col("d6_10")) / F.lit(2.0)).alias("lvl"),
-        (F.col("d6_10") - F.col("d6_ff")).alias("slp"),
-        reading.alias("_season_reading"),
-        phase_reading(F.col("eq6"), F.col("dsp6")).alias("phase_reading"),
-    )
-    season = F.last("_season_reading", ignorenulls=True).over(w_all)
-    df = df.withColumn("season", season).withColumn(
-        "season_carried", F.col("_season_reading").isNull() & F.col("season").isNotNull()
-    ).drop("_season_reading")
+    df = with_season(changes, params, keys).withColumn("phase_reading", phase_reading(F.col("eq6"), F.col("dsp6")))
     df = confirm_label(df, "phase_reading", params.phase_confirm, keys, "phase")
     df = with_flags(df, params)
     df = with_memory_trigger(df, params, keys)
     return stance_walk(df, params, keys)
 
 
-def fct_regime(changes: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
-    """Regime mart: recovery flags masked outside reduce/restore, display window tagged.
+def regime_mart(core: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """Mart columns: recovery flags masked outside reduce and restore, display window tagged.
 
     ``n_h`` keeps counting the unmasked recovery flags, as the stance walk saw them.
     """
-    return regime_mart(regime_core(changes, params, keys), params, keys)
-
-
-def regime_mart(core: DataFrame, params: RegimeParams = RegimeParams(), keys: Sequence[str] = ("economy",)) -> DataFrame:
-    """Mart columns from the unmasked regime core."""
     defensive = F.col("stance").isin("reduce", "restore")
     masked = {c: (F.col(c) & defensive).alias(c) for c in ("f_h1", "f_h2", "f_h3")}
     display = (F.col("month") >= F.lit(params.display_start).cast("date")).alias("in_display_window")

@@ -129,7 +129,7 @@ def test_season_table(spark):
     ms = months(len(cases))
     df = spark.createDataFrame([("E1", m, a, b) for m, (a, b, _, _) in zip(ms, cases)],
                                "economy string, month date, d6_ff double, d6_10 double")
-    out = regime.season_labels(df).orderBy("month").collect()
+    out = regime.with_season(df).orderBy("month").collect()
     assert [(r.season, r.season_carried) for r in out] == [(s, c) for _, _, s, c in cases]
 
 
