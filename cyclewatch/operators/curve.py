@@ -93,3 +93,25 @@ def curve_history(observations: DataFrame, tenors: DataFrame, keys: Sequence[str
         (F.col("_y10") - F.col("_y2")).alias("slope_2y_10y"),
         (F.lit(2.0) * F.col("_y5") - F.col("_y2") - F.col("_y10")).alias("butterfly_2_5_10"),
     )
+
+
+def curve_points(observations: DataFrame, tenors: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """The yield at every tenor on every complete day."""
+    days = complete_days_with_yields(observations, tenors, keys).select(*keys, "observation_date", F.inline("yields"))
+    attrs = tenors.select("series_id", F.col("tenor_years").cast("double").alias("tenor_years"), "tenor_label")
+    return days.join(attrs, "series_id").select(*keys, "observation_date", "series_id", "tenor_years", "tenor_label",
+                                                F.col("value").alias("yield"))
+
+
+def cross_entity_gaps(points: DataFrame) -> DataFrame:
+    """Each yield beside the median over all entities whose curve is complete on the same day.
+
+    ``points`` comes from ``curve_points`` and is read twice, so store it first.
+    Medians are aggregated before they meet the points, so no day's entities are
+    gathered in one window.
+    """
+    peers = points.groupBy("observation_date", "series_id").agg(
+        F.count(F.lit(1)).alias("economies"), F.median("yield").alias("median_yield"))
+    joined = points.join(peers, ["observation_date", "series_id"])
+    return joined.select(*points.columns, "economies", "median_yield",
+                         (F.col("yield") - F.col("median_yield")).alias("gap"))

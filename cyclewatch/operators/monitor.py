@@ -23,6 +23,14 @@ RULE_COLUMNS: tuple[str, ...] = (
     "flag_threshold", "ref_lines", "first_month", "clip",
 )
 
+# Columns of each label table.
+LABEL_TABLES: dict[str, tuple[str, ...]] = {
+    "season": ("key", "label", "curve_move", "rates", "curve", "description", "asset_class", "bonds", "sectors"),
+    "phase": ("key", "phase_no", "label", "equities", "spreads", "banks", "companies"),
+    "stance": ("key", "label", "description"),
+    "flag": ("key", "stage", "label", "rule", "rationale", "series"),
+}
+
 MONITOR_COLUMNS: tuple[str, ...] = (
     "month", "indicator", "monitor_group", "title", "unit", "value", "score", "flag_key", "flag_on",
     "score_t1", "score_t2", "flag_threshold", "ref_lines", "clip", "in_display_window",
@@ -52,6 +60,13 @@ def conform_rules(rules: DataFrame) -> DataFrame:
     return rules.select(*exprs)
 
 
+def conform_labels(labels: DataFrame, kind: str) -> DataFrame:
+    """The label table of one kind in its fixed columns: extras dropped, absent ones NULL."""
+    rows = labels.where(F.col("kind") == kind)
+    return rows.select(*[(F.col(c) if c in labels.columns else F.lit(None)).cast("int" if c == "phase_no" else "string").alias(c)
+                         for c in LABEL_TABLES[kind]])
+
+
 def regime_flags_long(regime: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
     """The eleven flags per regime row in long form, NULLs kept."""
     pairs = [F.struct(F.lit(k).alias("flag_key"), F.col(f"f_{k.lower()}").alias("flag_on")) for k in P.FLAG_KEYS]

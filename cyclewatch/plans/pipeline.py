@@ -206,8 +206,8 @@ class Pipeline:
         """The seven published marts by name."""
         return {name: self.mart(name) for name in self.MART_ATTRIBUTES}
 
-    def stored(self) -> Pipeline:
-        """A pipeline whose staged tables and marts are written once to the shared checkpoint folder.
+    def stored(self, names: Sequence[str] = P.MART_NAMES) -> Pipeline:
+        """A pipeline whose staged tables, regime and named marts are written once to the shared checkpoint folder.
 
         Jobs that read several marts, or one mart more than once, then parse
         the raw bodies a single time.
@@ -219,7 +219,7 @@ class Pipeline:
                            tenors=self.tenors, expectations=self.expectations, params=self.params,
                            keys=self.keys, staged=staged)
         # The regime comes first, since four other marts are built from it.
-        for attribute in sorted(self.MART_ATTRIBUTES.values(), key=lambda name: name != "regime"):
+        for attribute in ["regime", *[a for n, a in self.MART_ATTRIBUTES.items() if n in names and a != "regime"]]:
             written.__dict__[attribute] = stored(getattr(written, attribute), attribute.replace("_", "-"))
         return written
 

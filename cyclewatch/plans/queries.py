@@ -11,20 +11,24 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclewatch import params as P
 from cyclewatch.operators import alignment as align_ops
 from cyclewatch.operators import breadth as breadth_ops
 from cyclewatch.operators import catalog as catalog_ops
 from cyclewatch.operators import checks as check_ops
+from cyclewatch.operators import coverage as coverage_ops
 from cyclewatch.operators import curve as curve_ops
 from cyclewatch.operators import episodes as episode_ops
+from cyclewatch.operators import growth as growth_ops
 from cyclewatch.operators import monitor as monitor_ops
 from cyclewatch.operators import revisions as revision_ops
 from cyclewatch.plans.pipeline import Pipeline
 from cyclewatch.sources import fetches as fetch_ops
 from cyclewatch.sources import prices as price_ops
 from cyclewatch.sources.tables import Tables
+from cyclewatch.sources.writers import stored, write_partitioned
 
 KEYS = P.DEFAULT_KEYS
 DEFAULT_DAY = _dt.date(2026, 12, 7)
@@ -392,3 +396,91 @@ def curve_history(spark: SparkSession, root: str) -> DataFrame:
     """Level, slopes and butterfly of the yield curve on every complete day per economy."""
     p = _pipe(spark, root)
     return curve_ops.curve_history(p.curve_observations, p.tenors, KEYS)
+
+
+def conform_label_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the season, phase, stance and flag tables to ``out``, each in its own columns; returns all their rows."""
+    from functools import reduce
+
+    from cyclewatch.session import scratch_dir
+    labels, target = Tables(spark, root).regime_labels, out or scratch_dir(spark, "labels")
+    tables = []
+    for kind in monitor_ops.LABEL_TABLES:
+        table = monitor_ops.conform_labels(labels, kind)
+        table.write.mode("overwrite").parquet(f"{target}/{kind}")
+        tables.append(table.withColumn("kind", F.lit(kind)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select("kind", *dict.fromkeys(c for columns in monitor_ops.LABEL_TABLES.values() for c in columns))
+
+
+def build_vintage_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every value of every observation with the days it was in force, written to ``out`` by economy."""
+    from cyclewatch.session import scratch_dir
+    rev = fetch_ops.revision_log(Tables(spark, root).series_fetches, KEYS, with_position=True, fields=fetch_ops.VALUE_FIELDS)
+    history = revision_ops.value_vintages(rev, KEYS)
+    return _written(history, out or scratch_dir(spark, "vintages"))
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as read back from where it was written, partitioned by entity."""
+    write_partitioned(table, path, KEYS, ["series_id", "observation_date"])
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
+def observation_growth(spark: SparkSession, root: str, base_date=None) -> DataFrame:
+    """Year-over-year and period-over-period change and a rebased index of every observation."""
+    p = _pipe(spark, root)
+    return growth_ops.observation_growth(p.fct_observations, base_date or p.params.history_start, KEYS)
+
+
+def cross_economy_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Every yield of every complete curve day beside the median of all economies."""
+    p = _pipe(spark, root)
+    return curve_ops.cross_entity_gaps(stored(curve_ops.curve_points(p.curve_observations, p.tenors, KEYS), "curve-points"))
+
+
+def history_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Span and gaps of each series' history, and whether it still needs a full fetch."""
+    p = _pipe(spark, root)
+    return coverage_ops.history_coverage(stored(coverage_ops.landing_dates(p.fetches, KEYS), "landing-dates"),
+                                         p.staged_metadata, KEYS)
+
+
+def land_scheduled_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lands the fetches of every run in ``out``; reports how each series that was due came out."""
+    land_series_fetches(spark, root, out)
+    return coverage_ops.scheduled_runs(Tables(spark, root).series_fetches, required_series(spark, root), KEYS)
+
+
+def restage_landed_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lands fetches and downloads in ``out``, then stages observations and prices from those folders alone."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.sources.landing import read_landed_downloads, read_landed_fetches
+    target = out or scratch_dir(spark, "archive")
+    land_series_fetches(spark, root, f"{target}/series")
+    land_price_downloads(spark, root, f"{target}/prices")
+    landed = {"series": read_landed_fetches(spark, f"{target}/series", KEYS),
+              "prices": read_landed_downloads(spark, f"{target}/prices", KEYS)}
+    series, prices = (_written(fetch_ops.stage_observations(rows, KEYS), f"{target}/staged_{name}")
+                      .select(F.lit(name).alias("source"), *OBSERVATION_COLUMNS) for name, rows in landed.items())
+    return series.unionByName(prices)
+
+
+def monitor_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator readings as known at each landing day, beside those of the landing day before."""
+    from cyclewatch.plans.vintages import monitor_by_vintage as replay
+    t = Tables(spark, root)
+    return replay(t.series_fetches, t.price_bars, monitor_ops.conform_rules(t.indicator_rules), keys=KEYS)
+
+
+def perturb_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes, defensive months and changed labels per economy under each changed parameter."""
+    from cyclewatch.plans.robustness import perturb_parameters as perturb
+    p = _pipe(spark, root)
+    return perturb(stored(p.monthly_panel, "panel"), p.expectations, keys=KEYS)
+
+
+def check_display_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows checked and rows in violation per mart, economy, column and rule."""
+    from cyclewatch.plans import gate
+    return gate.display_violations(_pipe(spark, root).stored(gate.DISPLAY_MARTS))
