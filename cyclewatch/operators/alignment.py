@@ -81,6 +81,12 @@ def recession_months(observations: DataFrame, recession_id: str = P.RECESSION_SE
     return marks.select(*keys, day.alias("month")).distinct()
 
 
+def all_observations(observations: DataFrame, derived: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
+    """Non-NULL staged values and the derived series."""
+    cols = [*keys, "series_id", "observation_date", "value"]
+    return observations.where(F.col("value").isNotNull()).select(*cols).unionByName(derived.select(*cols))
+
+
 def fct_observations(observations: DataFrame, derived: DataFrame, recessions: DataFrame, history_start,
                      keys: Sequence[str] = ("economy",)) -> DataFrame:
     """Observation fact: non-NULL staged values plus derived rows, tagged.
@@ -89,12 +95,10 @@ def fct_observations(observations: DataFrame, derived: DataFrame, recessions: Da
     planner broadcasts it while it is small, and then the observations are
     not moved for the flag; no row is dropped.
     """
-    cols = [*keys, "series_id", "observation_date", "value"]
-    rows = observations.where(F.col("value").isNotNull()).select(*cols).unionByName(derived.select(*cols))
-    rows = rows.withColumn("month", F.trunc("observation_date", "month"))
+    rows = all_observations(observations, derived, keys).withColumn("month", F.trunc("observation_date", "month"))
     tagged = rows.join(recessions.withColumn("_in", F.lit(True)), [*keys, "month"], "left")
     return tagged.select(
-        *cols,
+        *keys, "series_id", "observation_date", "value",
         F.coalesce("_in", F.lit(False)).alias("is_recession"),
         (F.col("observation_date") >= F.lit(history_start).cast("date")).alias("in_display_window"),
     )

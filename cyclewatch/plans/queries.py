@@ -430,7 +430,8 @@ def _written(table: DataFrame, path: str) -> DataFrame:
 def observation_growth(spark: SparkSession, root: str, base_date=None) -> DataFrame:
     """Year-over-year and period-over-period change and a rebased index of every observation."""
     p = _pipe(spark, root)
-    return growth_ops.observation_growth(p.fct_observations, base_date or p.params.history_start, KEYS)
+    observations = align_ops.all_observations(p.staged_observations, p.derived_observations, KEYS)
+    return growth_ops.observation_growth(observations, base_date or p.params.history_start, KEYS)
 
 
 def cross_economy_curve(spark: SparkSession, root: str) -> DataFrame:

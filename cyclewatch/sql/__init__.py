@@ -51,6 +51,11 @@ READS: dict[str, tuple[str, ...]] = {
     "check_no_future": ("stage_observations",),
     "revision_changes": ("revision_rows",),
     "series_freshness": ("reject_bad_responses", "stage_observations"),
+    "value_vintages": ("revision_rows",),
+    "observation_growth": ("fct_observations",),
+    "cross_economy_curve": ("complete_curve_days", "stage_observations"),
+    "history_coverage": ("fetch_winners", "reject_bad_responses", "stage_observations", "stage_series_metadata"),
+    "scheduled_runs": ("fetch_winners", "reject_bad_responses", "required_series"),
 }
 
 
