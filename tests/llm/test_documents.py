@@ -189,5 +189,29 @@ def test_dropout_varies_and_decodes(spark, model, documents):
     assert len(got) == 5 and all(r["lossless"] and len(r["tokens"]) == r["n_tokens"] for r in got)
 
 
+def test_every_occurrence_draws_its_own_skips(spark, model):
+    some = pieces.Pieces(model)
+    word = " segmentations"
+    tokens = some.encode([word * 3000], 0.3)[0]
+    cuts, at = [[]], 0
+    for t in tokens.tolist():
+        cuts[-1].append(t)
+        at += len(some.text[t])
+        if (at - 1) % len(word) == 0:
+            cuts.append([])
+    assert len(set(map(tuple, cuts))) > 50
+    rows = [(k, "an internationally distributed text " * 3) for k in range(60)]
+    copies = pieces.encode_texts(frame(spark, rows), model).collect()
+    assert len({tuple(r["tokens"]) for r in copies}) > 30
+
+
+def test_remembered_ways_equal_merging_each_occurrence(model, documents, monkeypatch):
+    texts = [r["text"] for r in documents.select("text").limit(40).collect()] + ["é ① ﬁ 😀 of the of the"]
+    keys = np.arange(len(texts), dtype=np.uint64)
+    remembered = pieces.Pieces(model).encode(texts, 0.2, keys)
+    monkeypatch.setattr(pieces, "BRANCHING", 0)
+    assert [t.tolist() for t in pieces.Pieces(model).encode(texts, 0.2, keys)] == [t.tolist() for t in remembered]
+
+
 def test_model_folder_is_an_argument(model):
     assert pieces.read_model(os.environ["TOKENIZER_DIR"]) == model
