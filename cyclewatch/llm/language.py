@@ -72,12 +72,12 @@ class Compressors:
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, margin: float = MARGIN) -> Compressors:
     """Build dictionaries from the columns ``text`` and ``lang`` of rows where both are given.
 
-    About ``sample_texts`` texts of each language are drawn by a hash of the
-    text; copies count once. What reaches the driver is bounded by this number,
+    About ``sample_texts`` distinct texts of each language are drawn by a hash of
+    the text, or all if there are fewer, however often each is copied. What reaches the driver is bounded by this number,
     the excerpt length and the number of languages.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return Compressors({}, margin=margin)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_texts / n))])

@@ -160,6 +160,12 @@ def test_languages_of_held_out_texts(spark, data_dir):
         assert model.classify(text) == {"lang": "und", "score": 0.0, "accepted": False}
 
 
+def test_copies_leave_the_sample_full(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 40, concat('text ', repeat(char(97 + id % 26), 3 + id div 26)), 'copied text') text", "'en' lang")
+    learned = language.learn(rows, sample_texts=100).dictionaries["en"].split(b"text")
+    assert len(learned) == 42
+
+
 def test_no_labels_give_no_language(spark):
     empty = frame(spark, []).withColumn("lang", language.F.lit(None).cast("string"))
     assert language.learn(empty).classify("some text")["lang"] == "und"
