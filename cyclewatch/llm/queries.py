@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.llm import (archive, ball_tree, contained_items, credentials, language, perspectives, pieces, repeated_windows,
-                            simhash, suffix_order)
+                            resampling, simhash, suffix_order, wavelet)
 from cyclewatch.session import table_path
 
 
@@ -75,3 +75,14 @@ def shared_suffixes(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation, rendered from the side of each of its speakers."""
     return perspectives.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to wavelet files, and report each document as read back from them."""
+    index = wavelet.write_tokens(_table(spark, folder, "documents"), wavelet.read_tokenizer())
+    return wavelet.read_tokens(index, tokens=False).drop("tokens")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its likeness to the benchmark's texts, and its rank among the quarter that is drawn."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("n_words")
