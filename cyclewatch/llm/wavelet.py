@@ -42,9 +42,9 @@ BLOCK_BITS = 1 << 19
 FILE_TOKENS = 4_000_000
 #: What a document adds to that besides its ids, so that a file of empty texts has an end too.
 SHORTEST = 8
-#: Words that a task remembers, the longest of them in bytes, and bytes of text cut into words at a time.
-REMEMBERED = 200_000
-LONGEST = 64
+#: Bytes of memory for remembered words, about; what a word takes besides its letters; and bytes of text cut into words at a time.
+REMEMBERED = 60_000_000
+ENTRY = 120
 PART_BYTES = 1_000_000
 _PART = re.compile(rb"[ \t\n\r]")
 
@@ -168,37 +168,59 @@ class Words:
 
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.memory = 0
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        every = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, every), np.int64, len(every))
-        return np.fromiter(chain.from_iterable(every), np.uint32, int(sizes.sum())), sizes
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """Ids of a whole text. No token holds white space, so each word has the ids that it has alone."""
-        parts, at = [], 0
-        while at < len(text):
-            cut = _PART.search(text, at + PART_BYTES)
-            end = cut.start() if cut else len(text)
-            parts.append(self._part(text[at:end].split()))
-            at = end + 1
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-
-    def _part(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > REMEMBERED:
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words, side by side, and remember their ids."""
+        found = self.tokenizer.encode_batch([[w.decode("utf-8", "replace") for w in words[k:k + 1000]] for k in range(0, len(words), 1000)],
+                                            is_pretokenized=True, add_special_tokens=False)
+        sizes = np.concatenate([np.bincount(np.array(e.word_ids, np.int64), minlength=min(1000, len(words) - 1000 * k)) for k, e in enumerate(found)])
+        self.known.update(zip(words, range(len(self.size), len(self.size) + len(words))))
+        self.memory += sum(map(len, words)) + ENTRY * len(words)
+        self.start = np.append(self.start, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.size, self.ids = np.append(self.size, sizes), np.concatenate([self.ids, *(np.array(e.ids, np.uint32) for e in found)])
+
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """Ids of whole texts. No token holds white space, so each word has the ids that it has alone."""
+        held: list[bytes] = []
+        size = 0
+        for text in texts:
+            if len(text) > PART_BYTES:
+                yield from self._together(held)
+                yield np.concatenate([ids for part in _parts(text) for ids in self._together([part])])
+                held, size = [], 0
+                continue
+            held.append(text)
+            size += len(text)
+            if size >= PART_BYTES:
+                yield from self._together(held)
+                held, size = [], 0
+        yield from self._together(held)
+
+    def _together(self, texts: list[bytes]) -> list[np.ndarray]:
+        if not texts:
+            return []
+        if self.memory > REMEMBERED:
             self._clear()
-        new = sorted(set(words) - self.known.keys())
+        cut = [t.split() for t in texts]
+        words = list(chain.from_iterable(cut))
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new:
-            ids, sizes = self._encode(new)
-            self.known.update(zip(new, range(len(self.size), len(self.size) + len(new))))
-            self.start = np.append(self.start, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.size, self.ids = np.append(self.size, sizes), np.append(self.ids, ids)
+            self._learn(new)
         which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        out = self.ids[_ragged(self.start[which], self.size[which])]
-        if new and max(map(len, new)) > LONGEST:
-            self._clear()
-        return out
+        ends = np.append(0, np.cumsum(self.size[which]))[np.cumsum(list(map(len, cut)))]
+        return np.split(self.ids[_ragged(self.start[which], self.size[which])], ends[:-1])
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A long text, cut at white space."""
+    at = 0
+    while at < len(text):
+        cut = _PART.search(text, at + PART_BYTES)
+        end = cut.end() if cut else len(text)
+        yield text[at:end]
+        at = end
 
 
 @lru_cache(2)
@@ -248,9 +270,9 @@ def write_tokens(documents: DataFrame, model: str, folder: str | None = None, en
                 "path": [path], "tokens": pa.array([size], pa.int64())})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append(np.append(words.encode(text.as_py()), np.uint32(end)))
-                names.append((doc_id.as_py(), len(held[-1])))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist())):
+                held.append(np.append(ids, np.uint32(end)))
+                names.append((doc_id, len(held[-1])))
                 size += len(held[-1])
                 if size + SHORTEST * len(names) >= file_tokens:
                     yield close()

@@ -59,6 +59,13 @@ def tokenizer():
     return wavelet.read_tokenizer()
 
 
+def test_long_texts_are_encoded_in_parts(tokenizer, monkeypatch):
+    monkeypatch.setattr(wavelet, "PART_BYTES", 40)
+    texts = [b"a b", b"It's one longer text, and it is cut\tinto\n\nparts of a few words each. " * 3, b"", b" ", b"w" * 100, b"last one"]
+    plain = Tokenizer.from_str(tokenizer)
+    assert [x.tolist() for x in wavelet.Words(tokenizer).encode(texts)] == [plain.encode(t.decode(), add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_hold_every_document_in_order(spark, tokenizer, data_dir):
     r = random.Random(13)
     texts = [x["text"] for x in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").collect()]
