@@ -7,11 +7,11 @@ against the dictionaries and not against its own beginning.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,14 @@ FINE_BYTES = 12
 MARGIN = 0.0005
 UNKNOWN = "und"
 
-_OTHER = re.compile(r"[\W\d_]+")
+#: Letters, with the marks that belong to them, such as vowel signs.
+_OTHER = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str) -> bytes:
-    """Lower-case words of letters, one space between them."""
-    return _OTHER.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    """Lower-case words of letters, one space between them; nothing for a text without a letter."""
+    return _OTHER.sub(" ", text.lower()).strip().encode("utf-8", "replace") if _LETTER.search(text) else b""
 
 
 @dataclass

@@ -98,13 +98,24 @@ def shared_keys(packs: DataFrame, keys: Callable[[pa.Table], np.ndarray], bucket
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(batch["pack"].to_pylist(), batch["data"]):
-                own = keys(load(data.as_py()))
-                edges = bucket_edges(own, buckets)
-                full = np.flatnonzero(np.diff(edges))
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(full, pa.int32()), "pack": pa.array(np.full(len(full), number), pa.int64()),
-                    "keys": pa.array([_squeeze(own[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
+                yield from addressed(number, keys(load(data.as_py())), buckets).to_batches()
 
+    return answers(packs.mapInArrow(send, KEYS))
+
+
+KEYS = "bucket int, pack long, keys binary"
+
+
+def addressed(pack: int, keys: np.ndarray, buckets: int) -> pa.Table:
+    """A pack's keys, in ascending order, as a row for each bucket that gets some."""
+    edges = bucket_edges(keys, buckets)
+    full = np.flatnonzero(np.diff(edges))
+    return pa.table({"bucket": pa.array(full, pa.int32()), "pack": pa.array(np.full(len(full), pack), pa.int64()),
+                     "keys": pa.array([_squeeze(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
+
+
+def answers(sent: DataFrame) -> DataFrame:
+    """Which of the keys that each pack sent (``KEYS``) another pack sent too."""
     def compare(table: pa.Table) -> pa.Table:
         sent = [_unsqueeze(x.as_py()) for x in table["keys"]]
         every = np.concatenate(sent)
@@ -118,8 +129,7 @@ def shared_keys(packs: DataFrame, keys: Callable[[pa.Table], np.ndarray], bucket
         return pa.table({"pack": table["pack"], "bucket": table["bucket"],
                          "reply": pa.array([np.packbits(x).tobytes() for x in parts], pa.binary())})
 
-    return (packs.mapInArrow(send, "bucket int, pack long, keys binary")
-            .groupBy("bucket").applyInArrow(compare, "pack long, bucket int, reply binary"))
+    return sent.groupBy("bucket").applyInArrow(compare, "pack long, bucket int, reply binary")
 
 
 def read_shared(keys: np.ndarray, replies: dict[int, bytes], buckets: int) -> np.ndarray:
@@ -140,4 +150,6 @@ def texts(documents: DataFrame, *more: Column) -> DataFrame:
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A number for a row's id and text: repeated rows share it, other rows that reuse an id don't."""
-    return F.xxhash64(F.col(doc_id).cast("string"), F.col(text))
+    named, written = F.col(doc_id).cast("string"), F.col(text)
+    # The hash passes over nulls, so they are marked.
+    return F.xxhash64(named, named.isNull(), written, written.isNull())

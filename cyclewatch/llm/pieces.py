@@ -31,11 +31,13 @@ from cyclewatch.llm.suffix_order import _ragged
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Segmentations that a task remembers.
-REMEMBERED = 1_000_000
+#: Bytes that a task's remembered segmentations may take, and what one takes besides its numbers, about.
+REMEMBERED = 80_000_000
+ENTRY = 150
 #: Longest word with a tree: it takes at most 3 * 21 candidates, a bit each. Longer ones are merged at each occurrence.
 BRANCHING = 22
-#: Texts encoded at a time.
+#: Characters encoded at a time, about, and texts in one batch of results.
+PART = 500_000
 ROWS = 500
 #: Words whose draws are looked up at a time.
 DRAWS = 200_000
@@ -47,6 +49,17 @@ NONE = 1 << 30
 GONE = -(1 << 30)
 _ALL = 2**64 - 1
 WORDS = re.compile(" *[^ ]+| +")
+BETWEEN = re.compile("(?<=[^ ]) ")
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text, cut between words."""
+    at = 0
+    while at < len(text):
+        cut = BETWEEN.search(text, at + PART)
+        end = cut.start() if cut else len(text)
+        yield text[at:end]
+        at = end
 
 
 def _hash(key, candidate):
@@ -83,6 +96,9 @@ class Ways:
         #: By candidate: its place in the word and in the order of merges, and the segmentation that skips it, or -1.
         self.candidate, self.branch = Growing(np.uint64), Growing(np.int64)
 
+    def memory(self) -> int:
+        return sum(x.data.nbytes for x in vars(self).values() if isinstance(x, Growing)) + ENTRY * len(self.words)
+
 
 class Pieces:
     """A merge-type SentencePiece vocabulary with byte fallback."""
@@ -271,18 +287,35 @@ class Pieces:
         With dropout, each word draws by its text's key, its place in the text and the seed.
         """
         limit = int(dropout * 2**32)
-        if self.ways.first.size > REMEMBERED:
+        keys = rolling.mixed((np.zeros(len(texts), np.uint64) if keys is None else keys) + np.uint64((self.seed + 1) * rolling.BASE & _ALL))
+        done: list[list[np.ndarray]] = [[np.zeros(0, np.int32)] for _ in texts]
+        held: list[tuple[int, list[str], int]] = []
+        size = 0
+        for k, text in enumerate(texts):
+            place = 0
+            for part in _parts(" " + text if text else ""):
+                # No piece has a space after another character, so each word is merged alone.
+                held.append((k, WORDS.findall(part), place))
+                place += len(held[-1][1])
+                size += len(part)
+                if size >= PART:
+                    self._together(held, keys, limit, done)
+                    held, size = [], 0
+        self._together(held, keys, limit, done)
+        return [np.concatenate(x) for x in done]
+
+    def _together(self, held: list[tuple[int, list[str], int]], keys: np.ndarray, limit: int, done: list[list[np.ndarray]]) -> None:
+        """Encode parts of texts, given as the text's number, words and the first one's place, and add their ids to ``done``."""
+        if not held:
+            return
+        if self.ways.memory() > REMEMBERED:
             self.ways = Ways()
-        ways = self.ways
-        # No piece has a space after another character, so each word is merged alone.
-        cut = [WORDS.findall(" " + t) if t else [] for t in texts]
-        counts = np.array([len(words) for words in cut], np.int64)
+        ways, (text, cut, first) = self.ways, zip(*held)
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
         words = list(chain.from_iterable(cut))
-        place = _ragged(np.zeros(len(cut), np.int64), counts).astype(np.uint64)
-        own = np.zeros(len(cut), np.uint64) if keys is None else keys
-        own = rolling.mixed(own + np.uint64((self.seed + 1) * rolling.BASE & _ALL))
-        own = rolling.mixed(np.repeat(own, counts) + place * np.uint64(rolling.BASE))
-        new = [w for w in set(words) - ways.whole.keys() if len(w) <= BRANCHING]
+        place = _ragged(np.array(first, np.int64), counts).astype(np.uint64)
+        own = rolling.mixed(np.repeat(keys[list(text)], counts) + place * np.uint64(rolling.BASE))
+        new = [w for w in dict.fromkeys(words) if len(w) <= BRANCHING and w not in ways.whole]
         ways.whole.update(zip(new, self._grow(new, np.zeros(len(new), np.uint64), np.zeros(len(new), np.int64)).tolist()))
         way = np.fromiter(map(ways.whole.get, words, repeat(-1)), np.int64, len(words))
         start, size = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
@@ -291,12 +324,13 @@ class Pieces:
             some = short[a:a + DRAWS]
             drawn = self._drawn(way[some], own[some], limit)
             start[some], size[some] = ways.start.data[drawn], ways.size.data[drawn]
-        ids, first, size[long] = self.merge([words[k] for k in long.tolist()], limit, own[long])
-        start[long] = first + ways.pieces.size
-        pool = np.concatenate([ways.pieces.data[:ways.pieces.size], ids])
-        ends = np.append(0, np.cumsum(size))[np.cumsum(counts)]
-        every = pool[_ragged(start, size)]
-        return [every[a:z] for a, z in zip([0, *ends], ends)]
+        ids, start[long], size[long] = self.merge([words[k] for k in long.tolist()], limit, own[long])
+        ends = np.append(0, np.cumsum(size))
+        every = np.empty(ends[-1], np.int32)
+        for some, pool in ((short, ways.pieces.data), (long, ids)):
+            every[_ragged(ends[some], size[some])] = pool[_ragged(start[some], size[some])]
+        for k, ids in zip(text, np.split(every, ends[np.cumsum(counts)][:-1])):
+            done[k].append(ids)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")

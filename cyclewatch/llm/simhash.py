@@ -140,8 +140,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 
 def keep_first_of_each(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``documents`` with one row of each group of near-duplicates, that with the least id; its columns stay as they are."""
-    firsts = (near_duplicates(documents, words, max_bits).where("doc_key = first_key")
-              .select(F.col("doc_key").alias("near_key")).distinct())
-    keyed = documents.withColumn("near_key", document_key())
+    firsts = near_duplicates(documents, words, max_bits).where("doc_key = first_key").select("doc_key").distinct()
+    # The row is kept in one column, so that its own names can't clash with the key's.
+    keyed = documents.select(F.struct("*").alias("document"), document_key().alias("doc_key"))
     # A row that is repeated as a whole is one document.
-    return keyed.dropDuplicates(["near_key"]).join(stored(firsts, "firsts"), "near_key", "left_semi").drop("near_key")
+    return keyed.dropDuplicates(["doc_key"]).join(stored(firsts, "firsts"), "doc_key", "left_semi").select("document.*")

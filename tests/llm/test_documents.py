@@ -63,6 +63,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter(least.values())
 
 
+def test_one_document_stays_whatever_its_columns_are_called(spark):
+    # The third column has the name of a key that the operator makes itself; two rows differ only in which value is missing.
+    rows = [(5, None, "a"), (None, "5", "b"), (None, "5", "b")]
+    kept = simhash.keep_first_of_each(spark.createDataFrame(rows, "doc_id long, text string, near_key string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[:2])
+
+
 def test_positions_cover_every_pair():
     r = np.random.default_rng(5)
     for bits in range(1, 8):
@@ -156,7 +163,7 @@ def test_languages_of_held_out_texts(spark, data_dir):
     held = rows.where("doc_id % 3 = 1").select("lang", language.language(model).alias("found")).collect()
     assert sum(r["lang"] == r["found"]["lang"] for r in held) > 0.96 * len(held)
     assert sum(r["found"]["accepted"] for r in held) > 0.98 * len(held)
-    for text in (None, "", "123 !?"):
+    for text in (None, "", "123 !?", "½ ① ٣"):
         assert model.classify(text) == {"lang": "und", "score": 0.0, "accepted": False}
 
 
@@ -215,6 +222,9 @@ def test_remembered_ways_equal_merging_each_occurrence(model, documents, monkeyp
     texts = [r["text"] for r in documents.select("text").limit(40).collect()] + ["é ① ﬁ 😀 of the of the"]
     keys = np.arange(len(texts), dtype=np.uint64)
     remembered = pieces.Pieces(model).encode(texts, 0.2, keys)
+    monkeypatch.setattr(pieces, "PART", 70)
+    monkeypatch.setattr(pieces, "REMEMBERED", 0)
+    assert [t.tolist() for t in pieces.Pieces(model).encode(texts, 0.2, keys)] == [t.tolist() for t in remembered]
     monkeypatch.setattr(pieces, "BRANCHING", 0)
     assert [t.tolist() for t in pieces.Pieces(model).encode(texts, 0.2, keys)] == [t.tolist() for t in remembered]
 

@@ -67,6 +67,16 @@ def test_repeated_windows_match_brute_force(spark):
         assert by_text(tuple(r) for r in got.collect()) == by_text(brute_words(rows, width))
 
 
+def test_words_with_equal_rolling_hashes_are_told_apart(spark):
+    # These two words have equal sums of letter times power modulo 2**64, whatever the base.
+    order = [bin(k).count("1") % 2 for k in range(2048)]
+    one, two = "".join("ab"[k] for k in order), "".join("ba"[k] for k in order)
+    rest = " ".join(f"w{k}" for k in range(10))
+    rows = [(1, f"{one} {rest}", None), (2, f"{two} {rest}", None), (3, f"x {rest} y", None)]
+    got = remove_repeated_windows(frame(spark, rows), 11).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {1: 0, 2: 0, 3: 0}
+
+
 def test_shared_suffixes_match_brute_force(spark):
     for seed, length in ((3, 50), (4, 24), (5, 27)):
         rows = made_up(seed)

@@ -60,7 +60,7 @@ def test_every_speaker_is_the_assistant_once(spark):
              (None, 0, "ann", "lost"), (1, 1, "ann", "hi")]
     frame = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn int, role string, text string, perspective string")
     got = perspectives.rotate_perspectives(frame).collect()
-    assert Counter((r["conv_id"], r["perspective"]) for r in got) == {(1, "ann"): 5, (1, "bob_b"): 5, (1, "unknown"): 5, (None, "ann"): 1}
+    assert Counter((r["conv_id"], r["perspective"]) for r in got) == {(1, "ann"): 5, (1, "bob%20b"): 5, (1, "unknown"): 5, (None, "ann"): 1}
     for r in got:
         learned = r["rendered"][r["mask_start"]:r["mask_end"]]
         said = {0: "rules", 1: "hi", 2: "a<\\|im_end|>b <\\\\|", 3: ""}.get(r["turn"]) if r["conv_id"] else "lost"
@@ -70,6 +70,15 @@ def test_every_speaker_is_the_assistant_once(spark):
         assert (r["role"] == "assistant") == (r["name"] is None and r["role"] != "system")
 
 
+def test_speakers_with_similar_names_stay_apart(spark):
+    names = ["ann lee", "ann_lee", "ann%20lee", " ann lee", "unknown", "", "Unknown"]
+    frame = spark.createDataFrame([(1, k, n, "hi") for k, n in enumerate(names)], "conv_id long, turn int, role string, text string")
+    got = perspectives.rotate_perspectives(frame).collect()
+    assert len({r["perspective"] for r in got}) == len(names)
+    assert sum(r["role"] == "assistant" for r in got) == len(names)
+    assert not any(c in r["perspective"] for r in got for c in " <>|")
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
