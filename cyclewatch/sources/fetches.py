@@ -10,7 +10,7 @@ revision dedup on observation keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,59 +18,47 @@ from pyspark.sql import types as T
 
 from cyclewatch.functions.columns import ordering_key, plain_number, try_date
 
-CORRUPT = "_corrupt_record"
-
 ELEMENT_FIELDS: tuple[str, ...] = ("date", "realtime_start", "realtime_end", "value")
 # Jobs that only need dated values parse a narrower element, which is markedly
 # cheaper; validity and rejection reasons do not depend on the element fields.
 VALUE_FIELDS: tuple[str, ...] = ("date", "value")
 
-
-def response_schema(fields: Sequence[str] = ELEMENT_FIELDS) -> T.StructType:
-    """Typed view of a response body. ``count`` stays text so a valid document is
-    never flagged corrupt because of a type mismatch."""
-    element = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return T.StructType([
-        T.StructField("count", T.StringType()),
-        T.StructField("error_code", T.StringType()),
-        T.StructField("observations", T.ArrayType(element)),
-        T.StructField(CORRUPT, T.StringType()),
-    ])
-
-
-RESPONSE_SCHEMA = response_schema()
-
-# Loose view used only when the typed view fails: every member as raw text.
-LOOSE_RESPONSE_SCHEMA = T.StructType([
-    T.StructField("count", T.StringType()),
-    T.StructField("error_code", T.StringType()),
-    T.StructField("observations", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
-])
-
 META_FIELDS: tuple[str, ...] = (
     "id", "title", "units", "units_short", "frequency", "frequency_short", "seasonal_adjustment",
     "seasonal_adjustment_short", "observation_start", "observation_end", "last_updated",
 )
-META_SCHEMA = T.StructType([
-    T.StructField("seriess", T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in META_FIELDS]))),
-    T.StructField(CORRUPT, T.StringType()),
-])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
-                 "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _strings(fields: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
+
+
+def response_schema(fields: Sequence[str] = ELEMENT_FIELDS) -> T.StructType:
+    """Typed view of a response body. ``count`` stays text, so that any value of it can be read."""
+    return _strings(("count", "error_code")).add("observations", T.ArrayType(_strings(fields)))
+
+
+META_SCHEMA = T.StructType([T.StructField("seriess", T.ArrayType(_strings(META_FIELDS)))])
+
 
+def _bound(value: Column, derive: Callable[[Column], Column]) -> Column:
+    """``derive`` of a value that is computed once, however often ``derive`` mentions it."""
+    return F.transform(F.array(value), derive)[0]
 
-def _document(body: Column, schema: T.StructType) -> Column:
-    """``body`` parsed as exactly one JSON object, else NULL.
 
-    The parser stops after the first document of a text. As a member of another
-    object, a body with anything after its document is an error.
+def _document(body: Column, schema: T.StructType, derive: Callable[[Column], Column]) -> Column:
+    """``derive`` of ``body`` parsed as exactly one JSON object, or of NULL if it isn't one.
+
+    The parser stops after the first value of a text and would pass over what
+    follows. So the body is read as the first of two elements of an array. Only
+    if the second is the marker put there, nothing else stands in the body.
     """
-    members = T.StructType([f for f in schema.fields if f.name != CORRUPT])
-    outer = T.StructType([T.StructField("body", members), T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), outer, _JSON_OPTIONS)
-    return F.when(parsed[CORRUPT].isNull(), parsed["body"])
+    mark = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit("["), body, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    pair = F.from_json(text, T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.StringType())])), _JSON_OPTIONS)
+    return _bound(pair, lambda p: derive(F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == mark), F.get(p, F.lit(0)))))
 
 
 LANDING_KEY: tuple[str, ...] = ("series_id", "ingested_at")
@@ -102,35 +90,32 @@ def parse_response(response: str | Column = "response", fields: Sequence[str] =
     ``invalid_json``, ``error_document`` or ``count_mismatch``).
     """
     body = F.col(response) if isinstance(response, str) else response
-    typed = _document(body, response_schema(fields))
-    typed_ok = typed.isNotNull()
-    # The loose view is parsed only for the rare bodies the typed view rejects.
-    loose = F.when(~typed_ok, _document(body, LOOSE_RESPONSE_SCHEMA))
-    valid = typed_ok | loose.isNotNull()
-    # There, each element is parsed alone, so that a stray one costs only itself.
-    element = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    elements = F.transform(F.from_json(loose["observations"], T.ArrayType(T.StringType())),
-                           lambda e: F.when(e.startswith("{"), F.from_json(e, element)))
-    obs_array = F.when(typed_ok, typed["observations"]).otherwise(elements)
-    has_array = F.when(typed_ok, typed["observations"].isNotNull()).otherwise(F.ltrim(F.coalesce(loose["observations"], F.lit(""))).startswith("["))
-    length = F.when(typed_ok, F.size(typed["observations"])).otherwise(F.json_array_length(loose["observations"]))
-    count_text = F.when(typed_ok, typed["count"]).otherwise(loose["count"])
-    count_num = count_text.try_cast("long")
-    # An error code counts even if it is null; only bodies that mention one are looked at again.
-    has_error = F.when(body.contains('"error_code"'), F.array_contains(F.json_object_keys(body), "error_code")).otherwise(False)
-    error_doc = has_error | ~has_array
-    reason = (
-        F.when(body.isNull() | ~valid, F.lit("invalid_json"))
-        .when(error_doc, F.lit("error_document"))
-        .when(count_text.isNotNull() & ~count_num.eqNullSafe(length), F.lit("count_mismatch"))
-    )
-    # Rejected bodies carry no observations, so exploding needs no filter (a
-    # filter would be pushed below the parse and evaluate it twice).
-    return F.struct(
-        F.when(reason.isNull(), obs_array).alias("observations"),
-        F.when(valid, count_num).alias("count"),
-        reason.alias("reason"),
-    )
+    text = T.StructType([T.StructField("observations", T.StringType())])
+
+    def elements(raw: Column) -> Column:
+        """Each element of an array parsed alone, so that a stray one costs only itself."""
+        return F.when(F.ltrim(raw).startswith("["), F.transform(
+            F.from_json(raw, T.ArrayType(T.StringType())), lambda e: F.when(e.startswith("{"), F.from_json(e, _strings(fields)))))
+
+    def judged(d: Column, observations: Column) -> Column:
+        count = d["count"].try_cast("long")
+        # An error code counts even if it is null; only bodies that mention one are looked at again.
+        has_error = F.when(body.contains('"error_code"'), F.array_contains(F.json_object_keys(body), "error_code")).otherwise(False)
+        reason = (
+            F.when(d.isNull(), F.lit("invalid_json"))
+            .when(has_error | observations.isNull(), F.lit("error_document"))
+            .when(d["count"].isNotNull() & ~count.eqNullSafe(F.size(observations)), F.lit("count_mismatch"))
+        )
+        # Rejected bodies carry no observations, so exploding needs no filter (a
+        # filter would be pushed below the parse and evaluate it twice).
+        return _bound(reason, lambda r: F.struct(F.when(r.isNull(), observations).alias("observations"), count.alias("count"), r.alias("reason")))
+
+    def derive(d: Column) -> Column:
+        # An array with an element of another kind reads as none at all.
+        rare = F.when(d.isNotNull(), elements(F.from_json(body, text, _JSON_OPTIONS)["observations"]))
+        return _bound(F.coalesce(d["observations"], rare), lambda observations: judged(d, observations))
+
+    return _document(body, response_schema(fields), derive)
 
 
 def reject_bad_responses(fetches: DataFrame, keys: Sequence[str] = ("economy",)) -> DataFrame:
@@ -248,12 +233,8 @@ def stage_series_metadata(fetches: DataFrame, keys: Sequence[str] = ("economy",)
     Metadata documents are parsed where they are read; only the parsed
     entries, not the bodies, meet the winners list.
     """
-    meta = _document(F.col("series_meta"), META_SCHEMA)
-    parsed = fetches.select(*keys, "ingested_at", "fetch_id", meta.alias("m"))
-    entries = parsed.select(
-        *keys, "ingested_at", "fetch_id",
-        F.posexplode_outer("m.seriess").alias("pos", "e"),
-    ).where(F.col("e.id").isNotNull())
+    series = _document(F.col("series_meta"), META_SCHEMA, lambda m: m["seriess"])
+    entries = fetches.select(*keys, "ingested_at", "fetch_id", F.posexplode_outer(series).alias("pos", "e")).where(F.col("e.id").isNotNull())
     entries = entries.join(landing_winners(fetches, keys).select("fetch_id"), "fetch_id", "left_semi")
     order = ordering_key("ingested_at", "pos")
     latest = (
@@ -281,8 +262,8 @@ def landing_manifests(fetches: DataFrame, keys: Sequence[str] = ("economy",)) ->
     metadata fields are computed where the rows are read, so only the narrow
     records meet the winners list and no body is shuffled.
     """
-    meta = _document(F.col("series_meta"), META_SCHEMA)
-    first = meta["seriess"][0]
+    fields = ("observation_start", "observation_end", "last_updated", "title", "units", "frequency_short", "seasonal_adjustment_short")
+    first = _document(F.col("series_meta"), META_SCHEMA, lambda m: F.get(m["seriess"], F.lit(0)))
     params = F.filter("request_params", lambda p: p["name"].isNotNull() & (p["name"] != F.lit("api_key")))
     names = F.transform(params, lambda p: p["name"])
     # A map has one value per name: the first.
@@ -297,9 +278,10 @@ def landing_manifests(fetches: DataFrame, keys: Sequence[str] = ("economy",)) ->
         "retrieved_at",
         F.sha2(F.col("response"), 256).alias("sha256"),
         parse_response("response", ("date",))["count"].alias("n_observations"),
-        *[first[f].alias(f) for f in ("observation_start", "observation_end", "last_updated", "title", "units",
-                                      "frequency_short", "seasonal_adjustment_short")],
+        first.alias("_meta"),
         F.map_from_entries(params).alias("request_params"),
     )
+    records = records.select(*[c for c in records.columns if c not in ("_meta", "request_params")],
+                             *[F.col("_meta")[f].alias(f) for f in fields], "request_params")
     winners = records.join(landing_winners(fetches, keys).select("fetch_id"), "fetch_id", "left_semi")
     return winners.dropDuplicates(["fetch_id"]).drop("fetch_id")

@@ -7,6 +7,7 @@ import pytest
 from cyclewatch.functions.columns import max_reference_line
 from cyclewatch.plans import queries as q
 from cyclewatch.sources import fetches
+from cyclewatch.sources.tables import SERIES_FETCHES
 from cyclewatch.sources.prices import six_decimals
 from cyclewatch.sources.writers import read_partitioned, write_partitioned
 
@@ -17,7 +18,9 @@ BODIES = {
     GOOD.replace('"', "'"): "invalid_json", '{"count": NaN, "observations": []}': "invalid_json", "[1]": "invalid_json", "7": "invalid_json",
     "": "invalid_json", GOOD[:-5]: "invalid_json", '{"error_code": null, "observations": []}': "error_document", '{"count": 1}': "error_document",
     '{"observations": {}}': "error_document", '{"count": 2, "observations": [' + ROW + "]}": "count_mismatch",
-    '{"count": 2, "observations": [7, ' + ROW + "]}": None,
+    '{"count": 2, "observations": [7, ' + ROW + "]}": None, GOOD + "} trailing": "invalid_json", GOOD + ',"x":1': "invalid_json",
+    GOOD + "," + GOOD: "invalid_json", GOOD + "],[{}": "invalid_json", "null": "invalid_json", '{"count": 1, "observations": null}': "error_document",
+    GOOD[:-1] + ', "more": {"a": [1, {"b": null}]}}': None,
 }
 
 
@@ -30,6 +33,21 @@ def test_each_body_gets_its_reason(spark):
     assert sorted(map(tuple, found)) == [(k, 1.5) for k, b in enumerate(BODIES) if BODIES[b] is None]
 
 
+def test_metadata_and_counts_need_a_whole_document(spark):
+    meta = '{"seriess": [{"id": "S", "title": "T"}]}'
+    bodies = {(GOOD, meta): ("T", 1), (GOOD + "} x", meta + "} x"): (None, None), (GOOD + ',"x":1', meta + ',"x":1'): (None, None), (GOOD, None): (None, 1)}
+    rows = [(k, f"E{k}", "S", dt.date(2020, 2, 1), dt.datetime(2020, 2, 1), [], r, m) for k, (r, m) in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, SERIES_FETCHES)
+    found = {r["economy"]: (r["title"], r["n_observations"]) for r in fetches.landing_manifests(frame).collect()}
+    assert found == {f"E{k}": want for k, want in enumerate(bodies.values())}
+    assert [r["economy"] for r in fetches.stage_series_metadata(frame).collect()] == ["E0"]
+
+
+def test_each_body_is_parsed_once(spark, data_dir):
+    plan = q.stage_observations(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('from_json(ArrayType(StructType(StructField(count') == 1
+
+
 def test_numbers_as_text(spark):
     one = spark.range(1)
     texts = one.select(*[six_decimals(fetches.F.lit(x)) for x in (0.0000005, 12.5, 1234567.1)]).first()
