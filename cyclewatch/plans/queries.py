@@ -18,8 +18,10 @@ from cyclewatch.operators import alignment as align_ops
 from cyclewatch.operators import breadth as breadth_ops
 from cyclewatch.operators import catalog as catalog_ops
 from cyclewatch.operators import checks as check_ops
+from cyclewatch.operators import analogs as analog_ops
 from cyclewatch.operators import coverage as coverage_ops
 from cyclewatch.operators import curve as curve_ops
+from cyclewatch.operators import declines as decline_ops
 from cyclewatch.operators import episodes as episode_ops
 from cyclewatch.operators import growth as growth_ops
 from cyclewatch.operators import monitor as monitor_ops
@@ -485,3 +487,44 @@ def check_display_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rows checked and rows in violation per mart, economy, column and rule."""
     from cyclewatch.plans import gate
     return gate.display_violations(_pipe(spark, root).stored(gate.DISPLAY_MARTS))
+
+
+def _equity_prices(p: Pipeline) -> DataFrame:
+    """Staged closes of the equity index, picked before they are staged."""
+    return price_ops.stage_prices(p.bars.where(F.col("series_id") == P.EQUITY_SERIES), KEYS)
+
+
+def market_declines(spark: SparkSession, root: str, least_fall_pct: float = decline_ops.LEAST_FALL_PCT) -> DataFrame:
+    """Every large equity decline, and whether the stance had stepped aside for it."""
+    p = _pipe(spark, root)
+    return decline_ops.market_declines(_equity_prices(p), p.regime, least_fall_pct, keys=KEYS)
+
+
+def flag_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """How well each warning flag has foretold the recessions of all economies."""
+    return decline_ops.flag_track_record(_pipe(spark, root).regime, keys=KEYS)
+
+
+def turning_point_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Typical readings of every indicator around equity peaks and troughs."""
+    p = _pipe(spark, root)
+    p.use_regime(stored(p.regime, "regime"))
+    declines = decline_ops.market_declines(_equity_prices(p), p.regime, keys=KEYS)
+    return decline_ops.turning_point_paths(stored(declines, "declines"), stored(p.indicator_monitor, "monitor"), keys=KEYS)
+
+
+def similar_past_months(spark: SparkSession, root: str) -> DataFrame:
+    """Past years of any economy that most resemble each economy's latest, and the equity change that followed."""
+    return analog_ops.similar_past_months(_pipe(spark, root).regime)
+
+
+def real_time_stance(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's stance from the data published by its end, beside the stance seen today."""
+    from cyclewatch.operators.panel import panel_series_ids
+    from cyclewatch.plans.realtime import real_time_stance as replay
+    p = _pipe(spark, root)
+    wanted = p.fetches.where(F.col("series_id").isin(panel_series_ids()))
+    log = stored(fetch_ops.revision_log(wanted, KEYS, with_position=True, fields=fetch_ops.VALUE_FIELDS), "revisions")
+    staged = {"observations": stored(fetch_ops.latest_revision(log, KEYS), "observations"), "prices": stored(_equity_prices(p), "prices")}
+    regime = stored(Pipeline(None, None, staged=staged).regime, "regime")
+    return replay(staged["observations"], staged["prices"], log, regime, keys=KEYS)
