@@ -269,8 +269,16 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return check_ops.check_not_null(_pipe(spark, root).regime, keys=KEYS)
 
 
-def check_unique_grain(spark: SparkSession, root: str) -> DataFrame:
+def _parsed_once(spark: SparkSession, root: str) -> Pipeline:
+    """A pipeline whose staged observations are written first, for jobs that read them more than once."""
     p = _pipe(spark, root)
+    staged = {"observations": stored(p.staged_observations, "observations")}
+    return Pipeline(p.fetches, p.bars, catalog=p.catalog, rules=p.rules, labels=p.labels, tenors=p.tenors, params=p.params, keys=p.keys, staged=staged)
+
+
+def check_unique_grain(spark: SparkSession, root: str) -> DataFrame:
+    p = _parsed_once(spark, root)
+    p.use_regime(stored(p.regime, "regime"))
     return (
         check_ops.check_unique(p.fct_observations, [*KEYS, "series_id", "observation_date"], "fct_observations")
         .unionByName(check_ops.check_unique(p.regime, [*KEYS, "month"], "fct_regime"))
@@ -284,7 +292,7 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
-    p = _pipe(spark, root)
+    p = _parsed_once(spark, root)
     return check_ops.check_references(p.fct_observations, p.series_config, "series_id", KEYS)
 
 
@@ -528,3 +536,38 @@ def real_time_stance(spark: SparkSession, root: str) -> DataFrame:
     staged = {"observations": stored(fetch_ops.latest_revision(log, KEYS), "observations"), "prices": stored(_equity_prices(p), "prices")}
     regime = stored(Pipeline(None, None, staged=staged).regime, "regime")
     return replay(staged["observations"], staged["prices"], log, regime, keys=KEYS)
+
+
+def lookup_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """On each trading day, every series' latest value as known that day, beside its value after all revisions."""
+    p = _pipe(spark, root)
+    log = fetch_ops.revision_log(p.fetches, KEYS, with_position=True, fields=fetch_ops.VALUE_FIELDS)
+    return revision_ops.latest_as_known(stored(log, "revisions"), stored(_equity_prices(p), "prices"), KEYS)
+
+
+def compact_landed_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lands all fetches, packs the landed files in ``out`` and then drops them; returns the index of the packed archive."""
+    from cyclewatch.session import scratch_dir
+    from cyclewatch.sources.files import hadoop_path
+    from cyclewatch.sources.packing import pack_landings
+    landed = scratch_dir(spark, "landing")
+    land_series_fetches(spark, root, landed)
+    index = pack_landings(spark, landed, out or scratch_dir(spark, "packed"), KEYS)
+    # Only the folder made above, and only now that its packed copy is complete.
+    files, path = hadoop_path(spark, landed)
+    files.delete(path, True)
+    return index
+
+
+def refresh_changed_economies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes all marts as of the day before the latest landings, refreshes the economies that these changed, and reports the changes."""
+    from cyclewatch.plans.incremental import refresh_changed
+    from cyclewatch.session import scratch_dir
+    return refresh_changed(spark, _pipe(spark, root), out or scratch_dir(spark, "marts"))
+
+
+def check_authored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows checked and violations per authored table, column and rule. ``export_marts`` stops at the same violations."""
+    from cyclewatch.operators import authored
+    t = Tables(spark, root)
+    return authored.check_authored_tables(authored.authored_tables(t.series_catalog, t.regime_labels, t.indicator_rules))
