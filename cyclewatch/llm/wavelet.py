@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +43,23 @@ FILE_TOKENS = 4_000_000
 #: What a document adds to that besides its ids, so that a file of empty texts has an end too.
 SHORTEST = 8
 #: Bytes of memory for remembered words, about; what a word takes besides its letters; and bytes of text cut into words at a time.
-REMEMBERED = 60_000_000
+REMEMBERED = 160_000_000
 ENTRY = 120
 PART_BYTES = 1_000_000
+#: How the tokenizer cuts words into runs, as its file has it; and the same for words of Latin letters, digits and signs,
+#: which need no normalization but lower case.
+SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
+RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^0-9a-zß-öø-ſ]+")
+#: Byte-level vocabularies write bytes that can't be printed as the characters from 256 on.
+BYTES = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
 _PART = re.compile(rb"[ \t\n\r]")
 
 
 def write_planes(ids: np.ndarray, documents: list[tuple[int | None, int]]) -> bytes:
     """A file with ``ids``; ``documents`` has each document's id and number of tokens."""
     width = max(1, int(ids.max(initial=0)).bit_length())
-    planes, blocks, rest = [], [], ids
+    planes, blocks, rest = [], [], ids.astype(np.uint16 if width <= 16 else np.uint32)
     compress = zstandard.ZstdCompressor(level=3).compress
     for level in reversed(range(width)):
         bits = (rest >> rest.dtype.type(level) & 1).astype(bool)
@@ -164,22 +171,39 @@ class Words:
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        #: Runs can be cut here only if the tokenizer cuts them in the same way.
+        self.model, self.cuts = self.tokenizer.model, SPLIT in model
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.runs: dict[str, list[int]] = {}
         self.memory = 0
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _run(self, run: str) -> list[int]:
+        """Ids of one run, from the tokenizer's model alone."""
+        ids = self.runs[run] = [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(BYTES))]
+        self.memory += ENTRY
+        return ids
+
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words, side by side, and remember their ids."""
-        found = self.tokenizer.encode_batch([[w.decode("utf-8", "replace") for w in words[k:k + 1000]] for k in range(0, len(words), 1000)],
-                                            is_pretokenized=True, add_special_tokens=False)
-        sizes = np.concatenate([np.bincount(np.array(e.word_ids, np.int64), minlength=min(1000, len(words) - 1000 * k)) for k, e in enumerate(found)])
-        self.known.update(zip(words, range(len(self.size), len(self.size) + len(words))))
+        """Encode new words and remember their ids."""
+        plain, others, ids = [], [], []
+        known = self.runs.get
+        for w in words:
+            text = w.decode("utf-8", "replace")
+            if self.cuts and PLAIN.fullmatch(text):
+                plain.append(w)
+                ids.append([x for run in RUNS.findall(text.lower()) for x in known(run) or self._run(run)])
+            else:
+                others.append(w)
+        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.known.update(zip([*plain, *others], range(len(self.size), len(self.size) + len(words))))
         self.memory += sum(map(len, words)) + ENTRY * len(words)
         self.start = np.append(self.start, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.size, self.ids = np.append(self.size, sizes), np.concatenate([self.ids, *(np.array(e.ids, np.uint32) for e in found)])
+        self.size, self.ids = np.append(self.size, sizes), np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of whole texts. No token holds white space, so each word has the ids that it has alone."""
@@ -205,10 +229,12 @@ class Words:
             self._clear()
         cut = [t.split() for t in texts]
         words = list(chain.from_iterable(cut))
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        which = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(which < 0)
+        if len(new):
+            unknown = [words[k] for k in new.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            which[new] = np.fromiter(map(self.known.__getitem__, unknown), np.int64, len(new))
         ends = np.append(0, np.cumsum(self.size[which]))[np.cumsum(list(map(len, cut)))]
         return np.split(self.ids[_ragged(self.start[which], self.size[which])], ends[:-1])
 

@@ -61,8 +61,10 @@ def tokenizer():
 
 def test_long_texts_are_encoded_in_parts(tokenizer, monkeypatch):
     monkeypatch.setattr(wavelet, "PART_BYTES", 40)
-    texts = [b"a b", b"It's one longer text, and it is cut\tinto\n\nparts of a few words each. " * 3, b"", b" ", b"w" * 100, b"last one"]
+    texts = [b"a b", b"It's one longer text, and it is cut\tinto\n\nparts of a few words each. " * 3, b"", b" ", b"w" * 100, b"a\x01b \x01 c\x01\x01 x", b"last one",
+             "I'LL it''s don't'd 12a3!'s Éàß-ŒUVRE İSTANBUL ŉ × ª² naïve e\u0301 ΟΔΟΣ <|endoftext|> \x7f \xad".encode()]
     plain = Tokenizer.from_str(tokenizer)
+    plain.encode_special_tokens = True
     assert [x.tolist() for x in wavelet.Words(tokenizer).encode(texts)] == [plain.encode(t.decode(), add_special_tokens=False).ids for t in texts]
 
 
