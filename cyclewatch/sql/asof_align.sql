@@ -1,21 +1,15 @@
--- Backward as-of alignment with DuckDB's ASOF JOIN, one join per input.
-WITH cal AS (
-    SELECT DISTINCT economy, observation_date FROM stage_observations
-    WHERE series_id IN ('CBASSETS_W', 'REVREPO_D', 'TGA_W', 'MONBASE_M', 'CUSTODY_W') AND value IS NOT NULL
-),
-known AS (
-    SELECT economy, series_id, observation_date, value FROM stage_observations WHERE value IS NOT NULL
-),
-cb AS (SELECT * FROM known WHERE series_id = 'CBASSETS_W'),
-rr AS (SELECT * FROM known WHERE series_id = 'REVREPO_D'),
-tg AS (SELECT * FROM known WHERE series_id = 'TGA_W'),
-mb AS (SELECT * FROM known WHERE series_id = 'MONBASE_M'),
-cu AS (SELECT * FROM known WHERE series_id = 'CUSTODY_W')
-SELECT c.economy, c.observation_date,
-       a.value AS CBASSETS_W, b.value AS REVREPO_D, t.value AS TGA_W, m.value AS MONBASE_M, u.value AS CUSTODY_W
-FROM cal AS c
-ASOF LEFT JOIN cb AS a ON a.economy = c.economy AND c.observation_date >= a.observation_date
-ASOF LEFT JOIN rr AS b ON b.economy = c.economy AND c.observation_date >= b.observation_date
-ASOF LEFT JOIN tg AS t ON t.economy = c.economy AND c.observation_date >= t.observation_date
-ASOF LEFT JOIN mb AS m ON m.economy = c.economy AND c.observation_date >= m.observation_date
-ASOF LEFT JOIN cu AS u ON u.economy = c.economy AND c.observation_date >= u.observation_date
+-- Every pair of a date and a series in long form, each with the last value up to that date; the series become columns at the end.
+SELECT pairs.economy, pairs.observation_date,
+       max(seen.value) FILTER (pairs.series_id = 'CBASSETS_W') AS CBASSETS_W,
+       max(seen.value) FILTER (pairs.series_id = 'REVREPO_D') AS REVREPO_D,
+       max(seen.value) FILTER (pairs.series_id = 'TGA_W') AS TGA_W,
+       max(seen.value) FILTER (pairs.series_id = 'MONBASE_M') AS MONBASE_M,
+       max(seen.value) FILTER (pairs.series_id = 'CUSTODY_W') AS CUSTODY_W
+FROM (
+    SELECT DISTINCT economy, observation_date, unnest(['CBASSETS_W', 'REVREPO_D', 'TGA_W', 'MONBASE_M', 'CUSTODY_W']) AS series_id
+    FROM stage_observations
+    WHERE value IS NOT NULL AND series_id IN ('CBASSETS_W', 'REVREPO_D', 'TGA_W', 'MONBASE_M', 'CUSTODY_W')
+) AS pairs
+ASOF LEFT JOIN (SELECT * FROM stage_observations WHERE value IS NOT NULL) AS seen
+    ON seen.economy = pairs.economy AND seen.series_id = pairs.series_id AND seen.observation_date <= pairs.observation_date
+GROUP BY pairs.economy, pairs.observation_date
