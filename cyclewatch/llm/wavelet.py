@@ -70,7 +70,7 @@ def write_planes(ids: np.ndarray, documents: list[tuple[int | None, int]]) -> by
             ones.append([before, len(blocks[-1])])
             before += int(np.count_nonzero(part))
         planes.append({"zeros": len(bits) - before, "blocks": ones})
-        rest = np.concatenate([rest[~bits], rest[bits]])
+        rest = np.concatenate([rest.compress(~bits), rest.compress(bits)])
     header = compress(json.dumps({"length": len(ids), "block_bits": BLOCK_BITS, "planes": planes, "documents": documents}).encode())
     return b"".join([MAGIC, struct.pack("<I", len(header)), header, *blocks])
 
@@ -155,14 +155,16 @@ class WaveletFile:
 
     def tokens(self) -> np.ndarray:
         """All ids, by putting each plane's order back into that of the one above."""
-        out = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        out = np.zeros(self.length, kind)
         for plane in reversed(range(len(self.zeros))):
             bits = np.concatenate([self._block(plane, k) for k in range(len(self.ones[plane]))] or [out]).astype(bool)
             above = np.empty_like(out)
-            above[~bits] = out[:self.zeros[plane]]
-            above[bits] = out[self.zeros[plane]:] | np.uint32(1 << len(self.zeros) - 1 - plane)
+            # Places are found first, since writing through a mask is much slower.
+            above[np.flatnonzero(~bits)] = out[:self.zeros[plane]]
+            above[np.flatnonzero(bits)] = out[self.zeros[plane]:] | kind(1 << len(self.zeros) - 1 - plane)
             out = above
-        return out
+        return out.astype(np.uint32)
 
 
 class Words:
