@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ PART_BYTES = 1_000_000
 #: which need no normalization but lower case.
 SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
-RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^0-9a-zß-öø-ſ]+")
+RUNS = re.compile("\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^0-9a-zß-öø-ſ\n]+")
 #: Byte-level vocabularies write bytes that can't be printed as the characters from 256 on.
 BYTES = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
 _PART = re.compile(rb"[ \t\n\r]")
@@ -60,18 +60,18 @@ def write_planes(ids: np.ndarray, documents: list[tuple[int | None, int]]) -> by
     """A file with ``ids``; ``documents`` has each document's id and number of tokens."""
     width = max(1, int(ids.max(initial=0)).bit_length())
     planes, blocks, rest = [], [], ids.astype(np.uint16 if width <= 16 else np.uint32)
-    compress = zstandard.ZstdCompressor(level=3).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     for level in reversed(range(width)):
         bits = (rest >> rest.dtype.type(level) & 1).astype(bool)
         ones, before = [], 0
         for k in range(0, len(bits), BLOCK_BITS):
             part = bits[k:k + BLOCK_BITS]
-            blocks.append(compress(np.packbits(part).tobytes()))
+            blocks.append(squeeze(np.packbits(part).tobytes()))
             ones.append([before, len(blocks[-1])])
             before += int(np.count_nonzero(part))
         planes.append({"zeros": len(bits) - before, "blocks": ones})
         rest = np.concatenate([rest.compress(~bits), rest.compress(bits)])
-    header = compress(json.dumps({"length": len(ids), "block_bits": BLOCK_BITS, "planes": planes, "documents": documents}).encode())
+    header = squeeze(json.dumps({"length": len(ids), "block_bits": BLOCK_BITS, "planes": planes, "documents": documents}).encode())
     return b"".join([MAGIC, struct.pack("<I", len(header)), header, *blocks])
 
 
@@ -167,6 +167,27 @@ class WaveletFile:
         return out.astype(np.uint32)
 
 
+class Remembered:
+    """Ids by what they stand for: a number for each word or run, and one array with the ids of all."""
+
+    def __init__(self):
+        self.numbers: dict = {}
+        self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def add(self, new: list, sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.numbers.update(zip(new, range(len(self.size), len(self.size) + len(new))))
+        self.start = np.append(self.start, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.size, self.ids = np.append(self.size, sizes), np.append(self.ids, ids)
+
+    def add_lists(self, new: list, ids: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.add(new, sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+
+    def of(self, which: np.ndarray) -> np.ndarray:
+        """The ids of all these numbers, one after another."""
+        return self.ids[_ragged(self.start[which], self.size[which])]
+
+
 class Words:
     """A tokenizer whose ids for words between white space are remembered."""
 
@@ -178,34 +199,29 @@ class Words:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.runs: dict[str, list[int]] = {}
+        self.words, self.runs = Remembered(), Remembered()
+        self.runs.add_lists(["\n"], [[]])
         self.memory = 0
-        self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _run(self, run: str) -> list[int]:
         """Ids of one run, from the tokenizer's model alone."""
-        ids = self.runs[run] = [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(BYTES))]
-        self.memory += ENTRY
-        return ids
+        return [t.id for t in self.model.tokenize(run if run.isascii() else run.encode().decode("latin-1").translate(BYTES))]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words and remember their ids."""
-        plain, others, ids = [], [], []
-        known = self.runs.get
-        for w in words:
-            text = w.decode("utf-8", "replace")
-            if self.cuts and PLAIN.fullmatch(text):
-                plain.append(w)
-                ids.append([x for run in RUNS.findall(text.lower()) for x in known(run) or self._run(run)])
-            else:
-                others.append(w)
-        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip([*plain, *others], range(len(self.size), len(self.size) + len(words))))
-        self.memory += sum(map(len, words)) + ENTRY * len(words)
-        self.start = np.append(self.start, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.size, self.ids = np.append(self.size, sizes), np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = [self.cuts and PLAIN.fullmatch(t) is not None for t in texts]
+        others = [not x for x in plain]
+        # Plain words are cut into runs all at once, with a line feed after each.
+        runs = RUNS.findall("\n".join([*compress(texts, plain), ""]).lower())
+        new = [r for r in dict.fromkeys(runs) if r not in self.runs.numbers]
+        self.runs.add_lists(new, list(map(self._run, new)))
+        which = np.fromiter(map(self.runs.numbers.__getitem__, runs), np.int64, len(runs))
+        ends = np.cumsum(self.runs.size[which])[which == 0]
+        self.words.add(list(compress(words, plain)), np.diff(ends, prepend=0), self.runs.of(which))
+        found = self.tokenizer.encode_batch_fast(list(compress(texts, others)), add_special_tokens=False)
+        self.words.add_lists(list(compress(words, others)), [e.ids for e in found])
+        self.memory += sum(map(len, words)) + ENTRY * (len(words) + len(new))
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of whole texts. No token holds white space, so each word has the ids that it has alone."""
@@ -231,14 +247,15 @@ class Words:
             self._clear()
         cut = [t.split() for t in texts]
         words = list(chain.from_iterable(cut))
-        which = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        known = self.words.numbers
+        which = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(which < 0)
         if len(new):
             unknown = [words[k] for k in new.tolist()]
             self._learn(list(dict.fromkeys(unknown)))
-            which[new] = np.fromiter(map(self.known.__getitem__, unknown), np.int64, len(new))
-        ends = np.append(0, np.cumsum(self.size[which]))[np.cumsum(list(map(len, cut)))]
-        return np.split(self.ids[_ragged(self.start[which], self.size[which])], ends[:-1])
+            which[new] = np.fromiter(map(known.__getitem__, unknown), np.int64, len(new))
+        ends = np.append(0, np.cumsum(self.words.size[which]))[np.cumsum(list(map(len, cut)))]
+        return np.split(self.words.of(which), ends[:-1])
 
 
 def _parts(text: bytes) -> Iterator[bytes]:
