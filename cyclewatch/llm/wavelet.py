@@ -17,12 +17,14 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress, repeat
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -45,7 +47,7 @@ SHORTEST = 8
 #: Bytes of memory for remembered words, about; what a word takes besides its letters; and bytes of text cut into words at a time.
 REMEMBERED = 160_000_000
 ENTRY = 120
-PART_BYTES = 1_000_000
+PART_BYTES = 3_000_000
 #: How the tokenizer cuts words into runs, as its file has it; and the same for words of Latin letters, digits and signs,
 #: which need no normalization but lower case.
 SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -158,11 +160,15 @@ class WaveletFile:
         kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
         out = np.zeros(self.length, kind)
         for plane in reversed(range(len(self.zeros))):
-            bits = np.concatenate([self._block(plane, k) for k in range(len(self.ones[plane]))] or [out]).astype(bool)
-            above = np.empty_like(out)
-            # Places are found first, since writing through a mask is much slower.
-            above[np.flatnonzero(~bits)] = out[:self.zeros[plane]]
-            above[np.flatnonzero(bits)] = out[self.zeros[plane]:] | kind(1 << len(self.zeros) - 1 - plane)
+            above, zeros, ones = np.empty_like(out), 0, self.zeros[plane]
+            for number in range(len(self.ones[plane])):
+                bits = self._block(plane, number).astype(bool)
+                part = above[number * self.block_bits:][:len(bits)]
+                # Places are found first, since writing through a mask is much slower.
+                low, high = np.flatnonzero(~bits), np.flatnonzero(bits)
+                part[low] = out[zeros:zeros + len(low)]
+                part[high] = out[ones:ones + len(high)] | kind(1 << len(self.zeros) - 1 - plane)
+                zeros, ones = zeros + len(low), ones + len(high)
             out = above
         return out.astype(np.uint32)
 
@@ -179,9 +185,13 @@ class Remembered:
         self.start = np.append(self.start, len(self.ids) + np.cumsum(sizes) - sizes)
         self.size, self.ids = np.append(self.size, sizes), np.append(self.ids, ids)
 
-    def add_lists(self, new: list, ids: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.add(new, sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+    def add_each(self, new: list, found: Iterable[list[int]]) -> None:
+        """The same for a list of ids each. None is kept, since many live lists make Python's garbage collector busy."""
+        ids, sizes = array("I"), array("q")
+        for one in found:
+            ids.extend(one)
+            sizes.append(len(one))
+        self.add(new, np.array(sizes, np.int64), np.array(ids, np.uint32))
 
     def of(self, which: np.ndarray) -> np.ndarray:
         """The ids of all these numbers, one after another."""
@@ -200,7 +210,7 @@ class Words:
 
     def _clear(self) -> None:
         self.words, self.runs = Remembered(), Remembered()
-        self.runs.add_lists(["\n"], [[]])
+        self.runs.add_each(["\n"], [[]])
         self.memory = 0
 
     def _run(self, run: str) -> list[int]:
@@ -215,12 +225,12 @@ class Words:
         # Plain words are cut into runs all at once, with a line feed after each.
         runs = RUNS.findall("\n".join([*compress(texts, plain), ""]).lower())
         new = [r for r in dict.fromkeys(runs) if r not in self.runs.numbers]
-        self.runs.add_lists(new, list(map(self._run, new)))
+        self.runs.add_each(new, map(self._run, new))
         which = np.fromiter(map(self.runs.numbers.__getitem__, runs), np.int64, len(runs))
         ends = np.cumsum(self.runs.size[which])[which == 0]
         self.words.add(list(compress(words, plain)), np.diff(ends, prepend=0), self.runs.of(which))
         found = self.tokenizer.encode_batch_fast(list(compress(texts, others)), add_special_tokens=False)
-        self.words.add_lists(list(compress(words, others)), [e.ids for e in found])
+        self.words.add_each(list(compress(words, others)), (e.ids for e in found))
         self.memory += sum(map(len, words)) + ENTRY * (len(words) + len(new))
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -245,16 +255,15 @@ class Words:
             return []
         if self.memory > REMEMBERED:
             self._clear()
-        cut = [t.split() for t in texts]
-        words = list(chain.from_iterable(cut))
+        cut = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = cut.values.view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         known = self.words.numbers
-        which = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(which < 0)
-        if len(new):
-            unknown = [words[k] for k in new.tolist()]
-            self._learn(list(dict.fromkeys(unknown)))
-            which[new] = np.fromiter(map(known.__getitem__, unknown), np.int64, len(new))
-        ends = np.append(0, np.cumsum(self.words.size[which]))[np.cumsum(list(map(len, cut)))]
+        new = [w for w in distinct if w not in known]
+        if new:
+            self._learn(new)
+        which = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        ends = np.append(0, np.cumsum(self.words.size[which]))[cut.offsets.to_numpy()[1:]]
         return np.split(self.words.of(which), ends[:-1])
 
 
