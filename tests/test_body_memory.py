@@ -10,6 +10,7 @@ BATCH_SIZE = "spark.sql.parquet.columnarReaderBatchSize"
 
 JOBS = [
     "build_fct_observations",
+    "build_fct_regime",
 ]
 
 
@@ -38,6 +39,7 @@ def test_few_bodies_are_decoded_at_once(spark, scratch):
 def test_jobs_decode_few_bodies_at_once(spark, empty_tables, monkeypatch, job):
     for module in (q, pipeline):  # shows the scans behind tables that are stored on the way
         monkeypatch.setattr(module, "stored", lambda df, purpose: df)
+    monkeypatch.setattr(q, "_written", lambda df, path: df)
     leaves = getattr(q, job)(spark, empty_tables)._jdf.queryExecution().analyzed().collectLeaves()
     relations = [leaves.apply(i).relation() for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("LogicalRelation")]
     sizes = {int(r.sparkSession().conf().get(BATCH_SIZE)) for r in relations if "response" in r.schema().fieldNames()}
