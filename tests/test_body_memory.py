@@ -10,6 +10,7 @@ BATCH_SIZE = "spark.sql.parquet.columnarReaderBatchSize"
 
 JOBS = [
     "build_fct_observations",
+    "approx_indicator_quantiles",
     "build_fct_regime",
     "build_monthly_panel",
 ]
