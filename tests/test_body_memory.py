@@ -11,6 +11,7 @@ BATCH_SIZE = "spark.sql.parquet.columnarReaderBatchSize"
 JOBS = [
     "build_fct_observations",
     "approx_indicator_quantiles",
+    "approx_monitor_caps",
     "build_fct_regime",
     "build_monthly_panel",
 ]
