@@ -13,6 +13,7 @@ JOBS = [
     "approx_indicator_quantiles",
     "approx_monitor_caps",
     "build_fct_regime",
+    "build_monitor_caps",
     "build_monthly_panel",
 ]
 
