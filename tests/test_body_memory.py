@@ -15,6 +15,7 @@ JOBS = [
     "build_fct_regime",
     "build_monitor_caps",
     "build_monthly_panel",
+    "build_stance_episodes",
 ]
 
 
