@@ -16,6 +16,7 @@ JOBS = [
     "build_monitor_caps",
     "build_monthly_panel",
     "build_stance_episodes",
+    "check_accepted_values",
 ]
 
 
