@@ -17,6 +17,7 @@ JOBS = [
     "build_monthly_panel",
     "build_stance_episodes",
     "check_accepted_values",
+    "check_cap_floor",
 ]
 
 
