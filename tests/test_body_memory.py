@@ -18,6 +18,7 @@ JOBS = [
     "build_stance_episodes",
     "check_accepted_values",
     "check_cap_floor",
+    "check_dense_months",
 ]
 
 
