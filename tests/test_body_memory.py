@@ -19,6 +19,7 @@ JOBS = [
     "check_accepted_values",
     "check_cap_floor",
     "check_dense_months",
+    "check_expected_intervals",
 ]
 
 
