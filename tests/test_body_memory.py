@@ -20,6 +20,7 @@ JOBS = [
     "check_cap_floor",
     "check_dense_months",
     "check_expected_intervals",
+    "check_not_null",
 ]
 
 
