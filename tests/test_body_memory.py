@@ -22,6 +22,7 @@ JOBS = [
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
+    "complete_curve_days",
     "regime_flags_long",
 ]
 
