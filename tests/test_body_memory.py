@@ -19,6 +19,7 @@ JOBS = [
     "check_accepted_values",
     "check_cap_floor",
     "check_dense_months",
+    "check_display_marts",
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
