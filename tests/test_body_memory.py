@@ -20,6 +20,7 @@ JOBS = [
     "check_cap_floor",
     "check_dense_months",
     "check_display_marts",
+    "check_no_future",
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
