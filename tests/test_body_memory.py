@@ -21,6 +21,7 @@ JOBS = [
     "check_dense_months",
     "check_display_marts",
     "check_no_future",
+    "check_references",
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
