@@ -22,6 +22,7 @@ JOBS = [
     "check_display_marts",
     "check_no_future",
     "check_references",
+    "check_unique_grain",
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
