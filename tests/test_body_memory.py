@@ -23,6 +23,7 @@ JOBS = [
     "check_no_future",
     "check_references",
     "check_unique_grain",
+    "build_vintage_history",
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
