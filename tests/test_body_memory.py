@@ -24,6 +24,7 @@ JOBS = [
     "check_references",
     "check_unique_grain",
     "build_vintage_history",
+    "build_yield_curve",
     "check_expected_intervals",
     "check_not_null",
     "turning_point_paths",
