@@ -27,6 +27,7 @@ JOBS = [
     "build_yield_curve",
     "check_expected_intervals",
     "check_not_null",
+    "trailing_window",
     "turning_point_paths",
     "complete_curve_days",
     "regime_flags_long",
