@@ -28,6 +28,7 @@ JOBS = [
     "check_expected_intervals",
     "check_not_null",
     "trailing_window",
+    "cross_economy_curve",
     "turning_point_paths",
     "complete_curve_days",
     "regime_flags_long",
