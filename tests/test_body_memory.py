@@ -29,6 +29,7 @@ JOBS = [
     "check_not_null",
     "trailing_window",
     "cross_economy_curve",
+    "curve_history",
     "turning_point_paths",
     "complete_curve_days",
     "regime_flags_long",
